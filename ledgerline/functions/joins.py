@@ -1,0 +1,22 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count a dimension table may have to be broadcast by hint.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when its row count is within ``max_rows``.
+
+    Meant for dimension tables read from storage (rate cards, decision
+    tables), whose count is cheap. Above the limit the frame is returned
+    unchanged and the planner (with adaptive execution measuring the
+    shuffled size at run time) chooses the join strategy.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
