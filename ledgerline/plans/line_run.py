@@ -214,3 +214,9 @@ def scenario_modality_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def opportunity_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _run(spark, tables_dir).baseline
     return sc.opportunity_register(sc.scenario_rate_caps(base), sc.scenario_modality_shift(base), base)
+
+
+def rate_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerline.operators import rates as rt
+    card = rt.rate_card_current(Tables(spark, tables_dir).rate_card)
+    return rt.rate_lookup(_run(spark, tables_dir).clean, card)

@@ -52,7 +52,7 @@ def _norm(v):
     if isinstance(v, dict):
         if set(v.keys()) == {"key", "value"} and isinstance(v.get("key"), list):
             v = dict(zip(v["key"], v["value"]))
-        return {k: _norm(x) for k, x in v.items()}
+        return {k: _norm(v[k]) for k in sorted(v, key=repr)}
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     if isinstance(v, float) and math.isnan(v):
