@@ -9,7 +9,7 @@ import pytest
 from ledgerline.operators.sql import available, reference_sql
 from tests.support import assert_same_rows, table_dir
 
-PLAN_MODULES = ["ledgerline.plans.line_run", "ledgerline.plans.file_run",
+PLAN_MODULES = ["ledgerline.plans.line_run", "ledgerline.plans.file_run", "ledgerline.plans.baseline_job", "ledgerline.plans.reconcile_run",
                 "ledgerline.plans.log_run", "ledgerline.plans.state_run"]
 
 
