@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerline.functions.numbers import exact_sum
+
 SEVERITY_ORDER = ["critical", "warning", "info", "success"]
 
 
@@ -171,5 +173,5 @@ def write_run_log(run_events: DataFrame, out_dir: str) -> None:
 def finding_counts(findings_df: DataFrame) -> DataFrame:
     """Findings per run and severity with total impact and latest time."""
     return findings_df.groupBy("run_id", "severity").agg(
-        F.count(F.lit(1)).alias("findings"), F.sum("dollar_impact").alias("impact"),
+        F.count(F.lit(1)).alias("findings"), exact_sum("dollar_impact").alias("impact"),
         F.max("ts").alias("last_ts"))

@@ -220,3 +220,49 @@ def rate_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerline.operators import rates as rt
     card = rt.rate_card_current(Tables(spark, tables_dir).rate_card)
     return rt.rate_lookup(_run(spark, tables_dir).clean, card)
+
+
+def approx_distinct_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerline.operators import approx
+    return approx.approx_distinct_refs(_run(spark, tables_dir).clean)
+
+
+def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerline.operators import approx
+    return approx.approx_rate_quantiles(_run(spark, tables_dir).clean)
+
+
+#: Cut-off between published and restated baseline loads.
+RESTATEMENT_CUTOFF = "2025-07-01 00:00:00"
+
+
+def baseline_restatement(spark: SparkSession, tables_dir: str,
+                         cutoff: str = RESTATEMENT_CUTOFF) -> DataFrame:
+    """Baseline rows changed by lines loaded on or after ``cutoff`` (UTC)."""
+    from ledgerline.operators.restatement import baseline_restatement as restate
+    t = Tables(spark, tables_dir)
+    lines = t.call_lines
+    early = lines.where(F.col("loaded_at") < F.to_timestamp(F.lit(cutoff)))
+    before = LineRun(early, t.service_answers).baseline
+    after = LineRun(lines, t.service_answers).baseline
+    return restate(before, after)
+
+
+def incremental_baseline_merge(spark: SparkSession, tables_dir: str,
+                               state_root: str | None = None) -> DataFrame:
+    """Upsert daily loads of lines into a stored baseline and return it.
+
+    Loads are applied in three passes (loads up to the end of 2023, up to
+    the end of 2024, then all), and the last pass is applied twice: the
+    ledger makes the repeat a no-op.
+    """
+    from ledgerline.session import new_output_dir
+    from ledgerline.streaming.merge import apply_loads, daily_loads, stored_baseline
+    t = Tables(spark, tables_dir)
+    root = state_root or new_output_dir(spark, "baseline-state")
+    loads = daily_loads(t.call_lines)
+    for upto in ("2023-12-31", "2024-12-31", None):
+        part = loads if upto is None else loads.where(F.col("load_id") <= upto)
+        apply_loads(spark, root, part, t.service_answers)
+    apply_loads(spark, root, loads, t.service_answers)
+    return stored_baseline(spark, root)
