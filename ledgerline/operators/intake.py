@@ -223,3 +223,16 @@ def sheet_rows(sheet_lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.transform("headers", lambda s: s["h"]),
         F.transform("headers", lambda s: F.try_element_at(F.col("cells"), s["pos"] + 1)))
     return joined.select(*SHEET, "line_no", raw.alias("raw"))
+
+
+def intake_errors(sheet_lines: DataFrame, selected: DataFrame) -> DataFrame:
+    """Files that cannot be read as transaction sheets, with the reason."""
+    files = file_listing(sheet_lines)
+    loaded = selected.select("file_path").distinct().withColumn("_loaded", F.lit(True))
+    name = file_name(F.col("file_path"))
+    reason = (F.when(name.startswith("~$"), "office lock file")
+              .when(~F.col("kept"), "not a spreadsheet or CSV file")
+              .when(F.col("_loaded").isNull(), "no sheet with a header line and five data lines"))
+    out = files.join(loaded, "file_path", "left").select("file_path", name.alias("name"),
+                                                          reason.alias("reason"))
+    return out.where(F.col("reason").isNotNull())

@@ -213,3 +213,38 @@ def registry_lookup(headers: DataFrame, signatures: DataFrame, current_registry:
     valid = found & F.coalesce(fits, F.lit(False))
     return joined.select(*SHEET, "registry_key", found.alias("found"), valid.alias("valid"),
                          F.when(valid, F.col("_m")).alias("mapping"))
+
+
+def vendor_hints(headers: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Learned vendor preferences applied to selected sheets.
+
+    Per field: the preferred header when the sheet has exactly that text,
+    else the first header (in position order) whose clean form was learned.
+    """
+    sheets = headers.select(
+        *SHEET, vendor_key(F.col("file_path")).alias("vendor"),
+        F.transform("headers", lambda s: F.struct(s["h"].alias("h"), clean_header(s["h"]).alias("c")))
+        .alias("_cols"))
+    joined = sheets.join(patterns.select("vendor", "field", "preferred_column", "learned_headers"), "vendor")
+    texts = F.transform("_cols", lambda s: s["h"])
+    preferred = F.when(F.array_contains(texts, F.col("preferred_column")), F.col("preferred_column"))
+    learned = _first(F.filter("_cols", lambda s: F.array_contains(F.col("learned_headers"), s["c"])))["h"]
+    out = joined.select(*SHEET, "field",
+                        F.coalesce(preferred, learned).alias("column"),
+                        F.when(preferred.isNotNull(), "preferred").when(learned.isNotNull(), "learned")
+                        .alias("how"))
+    return out.where(F.col("column").isNotNull())
+
+
+def canonical_lines(standardized: DataFrame) -> DataFrame:
+    """Standardised sheet rows in the shape of extracted call lines.
+
+    Lets the line stages (service class, duplicates, quality, baseline) run
+    unchanged on data that came in through spreadsheet intake.
+    """
+    return standardized.select(
+        F.xxhash64("file_path", "sheet", "line_no").alias("line_id"), "source_file", "sheet",
+        F.col("line_no").alias("row_no"), "vendor", F.col("date").alias("call_date"),
+        F.lit(None).cast("timestamp").alias("call_start"), F.lit(None).cast("timestamp").alias("call_end"),
+        "language", F.col("modality").alias("service_text"), "minutes", "charge",
+        F.lit(None).cast("string").alias("call_ref"), F.lit(None).cast("timestamp").alias("loaded_at"))

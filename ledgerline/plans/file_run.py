@@ -125,3 +125,41 @@ def vendor_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = (t.sheet_lines.select(F.col("file_path").alias("file"))
              .unionByName(t.call_lines.select(F.col("source_file").alias("file"))).distinct())
     return files.select("file", vendor_key_of(F.col("file")).alias("vendor_key"))
+
+
+def vendor_hints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerline.operators import learning as lg
+    run = _run(spark, tables_dir)
+    patterns = lg.vendor_patterns(lg.correction_diff(Tables(spark, tables_dir).mapping_corrections))
+    return mp.vendor_hints(run.headers, patterns)
+
+
+def intake_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir)
+    return it.intake_errors(run.lines, run.selected)
+
+
+def effective_mappings(run: FileRun, registry: DataFrame) -> DataFrame:
+    """Mapping per sheet: a valid learned registry entry, else the keyword rules."""
+    from ledgerline.operators.learning import registry_current
+    learned = mp.registry_lookup(run.headers, mp.columns_signature(run.headers),
+                                 registry_current(registry)).select(*it.SHEET, F.col("mapping").alias("_learned"))
+    return (run.mappings.join(learned, it.SHEET, "left")
+            .select(*it.SHEET, F.coalesce("_learned", "mapping").alias("mapping")))
+
+
+def billing_run_from_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole run from raw vendor files; returns the written monthly baseline.
+
+    Intake and mapping turn sheet lines into canonical lines, which then go
+    through the same written run as extracted lines (service class, cost,
+    QA with duplicates and quarantine, baseline, manifest, validation).
+    """
+    from ledgerline.plans.baseline_job import run_baseline_from_lines
+    from ledgerline.session import new_output_dir
+    t = Tables(spark, tables_dir)
+    run = FileRun(t.sheet_lines)
+    lines = mp.canonical_lines(mp.standardize_sheets(run.rows, effective_mappings(run, t.mapping_registry)))
+    out = run_baseline_from_lines(spark, lines, t.service_answers,
+                                  out_dir or new_output_dir(spark, "file-run"))
+    return out.baseline

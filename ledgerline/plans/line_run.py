@@ -266,3 +266,36 @@ def incremental_baseline_merge(spark: SparkSession, tables_dir: str,
         apply_loads(spark, root, part, t.service_answers)
     apply_loads(spark, root, loads, t.service_answers)
     return stored_baseline(spark, root)
+
+
+def report_sections(baseline: DataFrame) -> dict[str, DataFrame]:
+    """The six report sections computed from a baseline table."""
+    return {
+        "executive_summary": bl.exec_summary(baseline),
+        "vendor_summary": bl.vendor_summary(baseline),
+        "top_languages": bl.top_languages(baseline),
+        "modality_analysis": bl.modality_analysis(baseline),
+        "monthly_trends": bl.monthly_trends(baseline),
+        "language_tiers": bl.language_tiers(baseline),
+    }
+
+
+def report_from_saved_baseline(spark: SparkSession, tables_dir: str,
+                               baseline_dir: str | None = None) -> DataFrame:
+    """Report sections read from a written baseline, one JSON row per section row.
+
+    When no baseline folder is given, the baseline is first computed and
+    written (partitioned by Month) so the report reads it back from storage.
+    """
+    from ledgerline.schemas import BASELINE, BASELINE_COLUMNS
+    from ledgerline.session import new_output_dir
+    if baseline_dir is None:
+        baseline_dir = new_output_dir(spark, "saved-baseline")
+        _run(spark, tables_dir).baseline.write.partitionBy("Month").parquet(baseline_dir)
+    saved = spark.read.schema(BASELINE).parquet(baseline_dir).select(*BASELINE_COLUMNS)
+    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row"))
+             for name, df in report_sections(saved).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
