@@ -16,11 +16,13 @@ class FileRun:
 
     def __init__(self, sheet_lines: DataFrame):
         self.lines = spread_input(sheet_lines)
-        self.profile = it.sheet_profile(self.lines)
-        self.selected = it.sheet_select(self.profile, self.lines)
-        self.headers = it.sheet_headers(self.lines, self.selected)
+        # Per-sheet tables hold one row per sheet: cached, they are computed
+        # once although several branches of a plan read them.
+        self.profile = it.sheet_profile(self.lines).cache()
+        self.selected = it.sheet_select(self.profile, self.lines).cache()
+        self.headers = it.sheet_headers(self.lines, self.selected).cache()
         self.rows = it.sheet_rows(self.lines, self.headers)
-        self.mappings = mp.mapping_by_sheet(self.headers)
+        self.mappings = mp.mapping_by_sheet(self.headers).cache()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "FileRun":
