@@ -2,27 +2,51 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import vendor_key as vendor_key_of
+
 from ledgerline.operators import intake as it
 from ledgerline.operators import mapping as mp
+from ledgerline.operators import profiles as pr
+from ledgerline.operators.learning import registry_current
+from ledgerline.session import materialize
 from ledgerline.sources.tables import Tables, spread_input
 
 
 class FileRun:
-    """Intake and column mapping of the uploaded files, wired lazily."""
+    """Intake and column mapping of the uploaded files, wired lazily.
+
+    The per-sheet tables (profile, selection, headers, mappings) hold one
+    row per sheet; each is checkpointed on first use so that the many
+    stages reading it start from the stored table.
+    """
 
     def __init__(self, sheet_lines: DataFrame):
         self.lines = spread_input(sheet_lines)
-        # Per-sheet tables hold one row per sheet: cached, they are computed
-        # once although several branches of a plan read them.
-        self.profile = it.sheet_profile(self.lines).cache()
-        self.selected = it.sheet_select(self.profile, self.lines).cache()
-        self.headers = it.sheet_headers(self.lines, self.selected).cache()
-        self.rows = it.sheet_rows(self.lines, self.headers)
-        self.mappings = mp.mapping_by_sheet(self.headers).cache()
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return materialize(it.sheet_profile(self.lines))
+
+    @cached_property
+    def selected(self) -> DataFrame:
+        return materialize(it.sheet_select(self.profile, self.lines))
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return materialize(it.sheet_headers(self.lines, self.selected))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return it.sheet_rows(self.lines, self.headers)
+
+    @cached_property
+    def mappings(self) -> DataFrame:
+        return materialize(mp.mapping_by_sheet(self.headers))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "FileRun":
@@ -116,7 +140,6 @@ def data_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.operators.learning import registry_current
     run = _run(spark, tables_dir)
     current = registry_current(Tables(spark, tables_dir).mapping_registry)
     return mp.registry_lookup(run.headers, mp.columns_signature(run.headers), current)
@@ -143,7 +166,6 @@ def intake_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def effective_mappings(run: FileRun, registry: DataFrame) -> DataFrame:
     """Mapping per sheet: a valid learned registry entry, else the keyword rules."""
-    from ledgerline.operators.learning import registry_current
     learned = mp.registry_lookup(run.headers, mp.columns_signature(run.headers),
                                  registry_current(registry)).select(*it.SHEET, F.col("mapping").alias("_learned"))
     return (run.mappings.join(learned, it.SHEET, "left")
@@ -165,3 +187,124 @@ def billing_run_from_files(spark: SparkSession, tables_dir: str, out_dir: str |
     out = run_baseline_from_lines(spark, lines, t.service_answers,
                                   out_dir or new_output_dir(spark, "file-run"))
     return out.baseline
+
+
+class MappingRun:
+    """Column profiles and the full mapping decision of the selected sheets.
+
+    Precedence per sheet: a valid learned registry entry, else the keyword
+    rules completed by type fill and cut by the data-driven checks.
+    """
+
+    def __init__(self, run: FileRun, registry: DataFrame):
+        self.run = run
+        self.registry = registry
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return materialize(pr.column_profiles(self.run.rows))
+
+    @cached_property
+    def types(self) -> DataFrame:
+        return pr.column_type(self.profiles)
+
+    @cached_property
+    def fills(self) -> DataFrame:
+        return materialize(pr.type_fill(self.run.mappings, self.types, self.run.headers))
+
+    @cached_property
+    def filled(self) -> DataFrame:
+        return materialize(pr.filled_mappings(self.run.mappings, self.fills))
+
+    @cached_property
+    def ratios(self) -> DataFrame:
+        return materialize(pr.column_ratios(self.run.rows))
+
+    @cached_property
+    def pruned(self) -> DataFrame:
+        return materialize(pr.mapping_prune(self.filled, self.types, self.ratios))
+
+    @cached_property
+    def signatures(self) -> DataFrame:
+        return mp.columns_signature(self.run.headers)
+
+    @cached_property
+    def _chosen(self) -> DataFrame:
+        heuristic = pr.pruned_mappings(self.filled, self.pruned)
+        lookup = mp.registry_lookup(self.run.headers, self.signatures, registry_current(self.registry))
+        learned = lookup.select(*it.SHEET, F.col("mapping").alias("_learned"))
+        return materialize(heuristic.join(learned, it.SHEET, "left"))
+
+    @cached_property
+    def final(self) -> DataFrame:
+        return self._chosen.select(*it.SHEET, F.coalesce("_learned", "mapping").alias("mapping"))
+
+    @cached_property
+    def sources(self) -> DataFrame:
+        return self._chosen.select(*it.SHEET, F.when(F.col("_learned").isNotNull(), "registry")
+                                   .otherwise("heuristic").alias("source"))
+
+    @cached_property
+    def cross(self) -> DataFrame:
+        return materialize(pr.cross_field(self.run.rows, self.final))
+
+    @cached_property
+    def gate(self) -> DataFrame:
+        data = materialize(mp.data_confidence(self.run.rows, self.final))
+        return pr.mapping_gate(mp.field_confidence(self.final), data, self.cross)
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, tables_dir: str) -> "MappingRun":
+        t = Tables(spark, tables_dir)
+        return cls(FileRun(t.sheet_lines), t.mapping_registry)
+
+
+def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.profile_numeric(MappingRun.from_tables(spark, tables_dir).profiles)
+
+
+def profile_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.profile_language(MappingRun.from_tables(spark, tables_dir).profiles)
+
+
+def column_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MappingRun.from_tables(spark, tables_dir).types
+
+
+def type_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MappingRun.from_tables(spark, tables_dir).fills
+
+
+def mapping_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MappingRun.from_tables(spark, tables_dir).pruned
+
+
+def cross_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MappingRun.from_tables(spark, tables_dir).cross
+
+
+def mapping_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MappingRun.from_tables(spark, tables_dir).gate
+
+
+def schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = MappingRun.from_tables(spark, tables_dir)
+    return pr.schema_audit(m.gate, m.final, m.sources)
+
+
+def registry_save(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Save confident final mappings to a new registry version; queue the rest."""
+    from ledgerline.operators.learning import REGISTRY_COLUMNS
+    from ledgerline.session import new_output_dir
+    from ledgerline.sources.state import write_version
+    t = Tables(spark, tables_dir)
+    m = MappingRun(FileRun(t.sheet_lines), t.mapping_registry)
+    decisions = pr.registry_decisions(m.gate, m.final, m.run.headers, m.signatures).cache()
+    root = state_root or new_output_dir(spark, "mapping-registry")
+    saved = decisions.where(F.col("action") == "saved").select(
+        "registry_key", "vendor", "columns_signature", "columns", "mapping", "field_confidence",
+        "data_confidence", F.lit("heuristic").alias("source"), F.current_timestamp().alias("saved_at"))
+    current = registry_current(t.mapping_registry).select(*REGISTRY_COLUMNS)
+    write_version(registry_current(current.unionByName(saved)).drop("versions"), f"{root}/registry")
+    write_version(decisions.where(F.col("action") == "queued"), f"{root}/queue")
+    return decisions

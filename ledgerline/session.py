@@ -106,3 +106,15 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(path, Path("ledgerline") / path.relative_to(root))
     sc.addPyFile(str(target))
     setattr(sc, marker, True)
+
+
+def materialize(df):
+    """Checkpoint a small intermediate table to the shared work folder.
+
+    Used for per-sheet and per-column tables that many later stages read:
+    the later plans start from the written table instead of repeating (and
+    re-planning) the stages behind it, and a lost executor does not send
+    the job back to the raw lines.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

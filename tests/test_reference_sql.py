@@ -19,8 +19,9 @@ def plan_function(name: str):
             module = importlib.import_module(module_name)
         except ModuleNotFoundError:
             continue
-        if hasattr(module, name):
-            return getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and getattr(fn, "__module__", None) == module_name:
+            return fn
     raise LookupError(name)
 
 
