@@ -308,3 +308,21 @@ def registry_save(spark: SparkSession, tables_dir: str, state_root: str | None =
     write_version(registry_current(current.unionByName(saved)).drop("versions"), f"{root}/registry")
     write_version(decisions.where(F.col("action") == "queued"), f"{root}/queue")
     return decisions
+
+
+def proposal_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model proposals from the registry merged into the selected sheets."""
+    from ledgerline.operators import proposals as pp
+    t = Tables(spark, tables_dir)
+    run = FileRun(t.sheet_lines)
+    return pp.proposal_merge(run.headers, mp.columns_signature(run.headers),
+                             pp.latest_model_proposals(t.mapping_registry))
+
+
+def proposal_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyword mappings checked against the model's verdict per field."""
+    from ledgerline.operators import proposals as pp
+    t = Tables(spark, tables_dir)
+    run = FileRun(t.sheet_lines)
+    return pp.proposal_verdict(run.mappings, run.headers, mp.columns_signature(run.headers),
+                               pp.latest_model_proposals(t.mapping_registry))

@@ -299,3 +299,10 @@ def report_from_saved_baseline(spark: SparkSession, tables_dir: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def service_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted class for wordings the rules and the decision table leave UNKNOWN."""
+    from ledgerline.operators.classifier import classify_unknown
+    t = Tables(spark, tables_dir)
+    return classify_unknown(ln.modality_with_answers(t.call_lines, t.service_answers))
