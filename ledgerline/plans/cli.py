@@ -1,6 +1,6 @@
 """Command entry: run the whole billing job for one client folder.
 
-    python -m ledgerline.plans.cli --tables DIR --client NAME --out ROOT [--master local[8]]
+    python -m ledgerline.plans.cli --tables DIR --client NAME --out ROOT [--files DIR] [--master local[8]]
 
 Outputs go to ``ROOT/<client>/<UTC run time>/``: ``lines_run/`` for the
 extracted call lines and ``files_run/`` for the raw vendor files, each with
@@ -15,17 +15,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.baseline_job import run_baseline_from_lines
-from ledgerline.plans.file_run import billing_run_from_files
+from ledgerline.plans.file_run import billing_run_from_files, run_files
 from ledgerline.session import build_session, work_dir
+from ledgerline.sources.files import read_csv_folder
 from ledgerline.sources.tables import Tables
 
 
-def run_client(spark: SparkSession, tables_dir: str, client: str, out_root: str) -> tuple[str, DataFrame]:
+def run_client(spark: SparkSession, tables_dir: str, client: str, out_root: str,
+               files_dir: str | None = None) -> tuple[str, DataFrame]:
+    """Run the client's job; ``files_dir`` (a folder of CSV uploads) replaces the sheet-lines table."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     run_dir = f"{out_root.rstrip('/')}/{client}/{stamp}"
     t = Tables(spark, tables_dir)
     outputs = run_baseline_from_lines(spark, t.call_lines, t.service_answers, f"{run_dir}/lines_run")
-    billing_run_from_files(spark, tables_dir, f"{run_dir}/files_run")
+    outputs.baseline.write.option("header", True).csv(f"{run_dir}/lines_run/baseline_csv")
+    if files_dir:
+        sheet_lines = read_csv_folder(spark, files_dir)
+        run_files(spark, sheet_lines, t.mapping_registry, t.service_answers, f"{run_dir}/files_run")
+    else:
+        billing_run_from_files(spark, tables_dir, f"{run_dir}/files_run")
     return run_dir, outputs.baseline
 
 
@@ -40,10 +48,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder with the input tables")
     parser.add_argument("--client", required=True, help="client name used in the output path")
     parser.add_argument("--out", required=True, help="output root (shared storage on a cluster)")
+    parser.add_argument("--files", default=None, help="folder of uploaded CSV files (optional)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    run_dir, baseline = run_client(spark, args.tables, args.client, args.out)
+    run_dir, baseline = run_client(spark, args.tables, args.client, args.out, args.files)
     print(f"{run_dir}: {baseline.count()} baseline rows")
     spark.stop()
 

@@ -179,14 +179,32 @@ def billing_run_from_files(spark: SparkSession, tables_dir: str, out_dir: str |
     through the same written run as extracted lines (service class, cost,
     QA with duplicates and quarantine, baseline, manifest, validation).
     """
-    from ledgerline.plans.baseline_job import run_baseline_from_lines
     from ledgerline.session import new_output_dir
     t = Tables(spark, tables_dir)
-    run = FileRun(t.sheet_lines)
-    lines = mp.canonical_lines(mp.standardize_sheets(run.rows, effective_mappings(run, t.mapping_registry)))
-    out = run_baseline_from_lines(spark, lines, t.service_answers,
-                                  out_dir or new_output_dir(spark, "file-run"))
-    return out.baseline
+    return run_files(spark, t.sheet_lines, t.mapping_registry, t.service_answers,
+                     out_dir or new_output_dir(spark, "file-run"))
+
+
+def run_files(spark: SparkSession, sheet_lines: DataFrame, registry: DataFrame,
+              service_answers: DataFrame, out_dir: str) -> DataFrame:
+    """Intake, mapping and the written line run for raw sheet lines.
+
+    Besides the line-run outputs, writes the audit logs: ``audit/intake``
+    (file compatibility report), ``audit/schema`` (mapping audit per sheet)
+    and ``audit/standardize`` (lines read, extracted and dropped per sheet).
+    Sheets below the mapping gate are skipped.
+    """
+    from ledgerline.plans.baseline_job import run_baseline_from_lines
+    from ledgerline.plans.run_report import sheet_lineage
+    mapping = MappingRun(FileRun(sheet_lines), registry)
+    run = mapping.run
+    loaded = mapping.gate.where(F.col("decision") == "load").select(*it.SHEET)
+    final = mapping.final.join(loaded, it.SHEET)
+    it.intake_report(run.profile, run.selected).write.json(f"{out_dir}/audit/intake")
+    pr.schema_audit(mapping.gate, mapping.final, mapping.sources).write.json(f"{out_dir}/audit/schema")
+    sheet_lineage(mapping).write.json(f"{out_dir}/audit/standardize")
+    lines = mp.canonical_lines(mp.standardize_sheets(run.rows, final))
+    return run_baseline_from_lines(spark, lines, service_answers, out_dir).baseline
 
 
 class MappingRun:

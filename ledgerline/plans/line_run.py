@@ -168,8 +168,12 @@ def where_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_filter(spark: SparkSession, tables_dir: str, vendor: str = "Meridian",
-                    modality: str = "All", month: str = "All") -> DataFrame:
-    return bl.baseline_filter(_run(spark, tables_dir).baseline, vendor, modality, month)
+                    modality: str = "All", month: str = "All", out_dir: str | None = None) -> DataFrame:
+    """Baseline rows for the chosen vendor, class and month, exported as CSV."""
+    from ledgerline.session import new_output_dir
+    rows = bl.baseline_filter(_run(spark, tables_dir).baseline, vendor, modality, month)
+    rows.write.option("header", True).csv(out_dir or new_output_dir(spark, "baseline-filter"))
+    return rows
 
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

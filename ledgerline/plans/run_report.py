@@ -77,9 +77,12 @@ def client_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per loaded file and sheet: cost column, confidence, lines read, extracted, dropped."""
+    """Per file and sheet: cost column, confidence, lines read, extracted, dropped."""
     t = Tables(spark, tables_dir)
-    mapping = MappingRun(FileRun(t.sheet_lines), t.mapping_registry)
+    return sheet_lineage(MappingRun(FileRun(t.sheet_lines), t.mapping_registry))
+
+
+def sheet_lineage(mapping: MappingRun) -> DataFrame:
     files = mapping.run
     read = files.rows.groupBy(*it.SHEET).agg(F.count(F.lit(1)).alias("lines_read"))
     extracted = standardize_sheets(files.rows, mapping.final).groupBy(*it.SHEET).agg(
