@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.functions.numbers import exact_sum
+from ledgerline.operators.ordering import ordered_position
 
 SEVERITY_ORDER = ["critical", "warning", "info", "success"]
 
@@ -155,9 +155,9 @@ def audit_trail(run_events: DataFrame, agents: list[str] | None = None,
 def exceptions(run_events: DataFrame) -> DataFrame:
     """Warning and critical findings per run, numbered in log order."""
     rows = findings(run_events, severities=["warning", "critical"])
-    position = F.row_number().over(Window.partitionBy("run_id").orderBy("ts", "event_id"))
-    return rows.select("run_id", position.cast("int").alias("position"), "event_id", "severity",
-                       "action", "reference", "dollar_impact")
+    numbered = ordered_position(rows, ["run_id"], ["ts", "event_id"])
+    return numbered.select("run_id", "position", "event_id", "severity", "action", "reference",
+                           "dollar_impact")
 
 
 def run_log_export(run_events: DataFrame) -> DataFrame:
