@@ -118,4 +118,9 @@ def materialize(df):
     the job back to the raw lines.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: an eager checkpoint otherwise computes the frame twice,
+    # once to count it and once to write it.
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
