@@ -29,7 +29,7 @@ def clean_header(c: Column | str) -> Column:
     every '.' removed.
     """
     text = F.lower(strip_ws(c))
-    text = F.regexp_replace(text, "\r\n|\r|\n", " ")
+    text = F.regexp_replace(text, "\n", " ")
     return F.regexp_replace(text, r"\.", "")
 
 
