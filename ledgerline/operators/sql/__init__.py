@@ -31,5 +31,5 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of all queries that have reference SQL."""
-    shared = {"line_stages", "pvm_stages", "run_event_stages", "intake_stages", "recon_stages", "recon_compare", "header_stages"}
+    shared = {"line_stages", "pvm_stages", "run_event_stages", "intake_stages", "recon_stages", "recon_compare", "header_stages", "mapping_stages", "parse_stages", "date_parse", "amount_parse"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)
