@@ -170,6 +170,11 @@ def dedupe(classified: DataFrame, columns: list[str] | None = None) -> DataFrame
 CLEAN_COLUMNS = ["line_id", "source_file", "sheet", "row_no", "vendor", "call_date",
                  "language", "modality", "minutes", "charge", "call_ref"]
 
+#: Survivor columns of a run: enough for quality flags, quarantine, the
+#: baseline and a repeated duplicate removal (all key parts). Free-text
+#: service wordings stay out of the shuffle.
+SURVIVOR_COLUMNS = CLEAN_COLUMNS + ["call_start", "call_end", "rate_per_minute"]
+
 
 def rate_stats(std: DataFrame) -> DataFrame:
     """Mean and sample deviation of the rate over lines with usage and cost.

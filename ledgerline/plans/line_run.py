@@ -28,9 +28,9 @@ class LineRun:
         self.call_lines = spread_input(call_lines)
         self.standardized = ln.standardize_lines(self.call_lines, keep=("loaded_at",))
         self.classified = ln.with_service_class(self.standardized, service_answers)
-        self.survivors = ln.dedupe(self.classified)
+        self.survivors = ln.dedupe(self.classified, ln.SURVIVOR_COLUMNS)
         self.stats = ln.rate_stats(self.standardized)
-        self.clean = ln.clean_lines(ln.dedupe(self.classified, ln.CLEAN_COLUMNS))
+        self.clean = ln.clean_lines(self.survivors)
         self.baseline = bl.baseline_monthly(self.clean)
 
     @classmethod
