@@ -243,20 +243,21 @@ def issue_counts(flags: DataFrame) -> DataFrame:
     return counts.select("issue", "lines", rank.cast("int").alias("rank"))
 
 
-def qa_summary(std: DataFrame, survivors: DataFrame, flags: DataFrame, stats: DataFrame) -> DataFrame:
-    """One-row QA statistics of a run."""
-    input_records = std.select(F.count(F.lit(1))).scalar()
-    survivor_count = survivors.select(F.count(F.lit(1))).scalar()
-    flagged = flags.select(F.count_if(F.col("qa_status") == "FLAGGED")).scalar()
-    quarantined = flags.select(F.count_if(F.col("qa_status") == "QUARANTINED")).scalar()
-    one = std.sparkSession.range(1)
-    duplicates = input_records - survivor_count
-    return one.select(
-        input_records.alias("input_records"),
-        duplicates.alias("duplicates_removed"),
-        flagged.alias("flagged"),
-        quarantined.alias("quarantined"),
-        (input_records - duplicates - quarantined).alias("output_records"),
+def qa_summary(flags: DataFrame, stats: DataFrame) -> DataFrame:
+    """One-row QA statistics of a run, from one pass over the flagged survivors.
+
+    Every standardised line belongs to exactly one survivor's copies, so the
+    input count is the sum of copies and the duplicates are the rest.
+    """
+    agg = flags.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("input_records"),
+        F.count(F.lit(1)).alias("_survivors"),
+        F.count_if(F.col("qa_status") == "FLAGGED").alias("flagged"),
+        F.count_if(F.col("qa_status") == "QUARANTINED").alias("quarantined"))
+    duplicates = F.col("input_records") - F.col("_survivors")
+    return agg.select(
+        "input_records", duplicates.alias("duplicates_removed"), "flagged", "quarantined",
+        (F.col("input_records") - duplicates - F.col("quarantined")).alias("output_records"),
         stats.select("mean_rate").scalar().alias("mean_rate"),
         stats.select("std_rate").scalar().alias("std_rate"))
 

@@ -98,7 +98,7 @@ def issue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qa_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
-    return ln.qa_summary(run.standardized, run.survivors, run.flags, run.stats)
+    return ln.qa_summary(run.flags, run.stats)
 
 
 def modality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

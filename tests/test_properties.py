@@ -28,7 +28,7 @@ def test_effects_add_up_to_total(run):
 
 
 def test_qa_accounting(run):
-    s = ln.qa_summary(run.standardized, run.survivors, run.flags, run.stats).first()
+    s = ln.qa_summary(run.flags, run.stats).first()
     assert s.input_records == s.duplicates_removed + s.quarantined + s.output_records
     clean_or_flagged = run.flags.where(F.col("qa_status") != "QUARANTINED").count()
     assert s.output_records == clean_or_flagged
