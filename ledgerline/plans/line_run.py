@@ -310,3 +310,11 @@ def service_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerline.operators.classifier import classify_unknown
     t = Tables(spark, tables_dir)
     return classify_unknown(ln.modality_with_answers(t.call_lines, t.service_answers))
+
+
+def rate_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed amounts of clean lines against the contract rate card."""
+    from ledgerline.operators import rates as rt
+    run = _run(spark, tables_dir)
+    card = rt.rate_card_current(Tables(spark, tables_dir).rate_card)
+    return rt.rate_compliance(run.clean, rt.rate_lookup(run.clean, card))
