@@ -179,3 +179,21 @@ def baseline_filter(baseline: DataFrame, vendor: str = "All", modality: str = "A
 def baseline_choices(baseline: DataFrame) -> dict[str, DataFrame]:
     """Distinct values offered for each filter."""
     return {c: baseline.select(c).distinct() for c in ("Vendor", "Modality", "Month")}
+
+
+def vendor_rate_trend(baseline: DataFrame) -> DataFrame:
+    """Cost per minute by month, vendor and service class, with change against the
+    same vendor and class in its previous month present.
+
+    The ordering window is partitioned by (Vendor, Modality): one row per
+    month present, so a partition holds at most a few dozen rows.
+    """
+    sums = baseline.groupBy("Month", "Vendor", "Modality").agg(
+        exact_sum("Minutes").alias("minutes"), exact_sum("Cost").alias("cost"))
+    cpm = F.when(F.col("minutes") != 0, div_or_zero("cost", "minutes")).otherwise(F.lit(0.0))
+    with_cpm = sums.withColumn("cpm", cpm)
+    prior = F.lag("cpm").over(Window.partitionBy("Vendor", "Modality").orderBy("Month"))
+    out = with_cpm.withColumn("prior_cpm", prior)
+    change = div_or_null(F.col("cpm") - F.col("prior_cpm"), F.col("prior_cpm")) * 100.0
+    return out.select("Month", "Vendor", "Modality", "minutes", "cost", "cpm", "prior_cpm",
+                      change.alias("cpm_change_pct"))

@@ -318,3 +318,7 @@ def rate_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     card = rt.rate_card_current(Tables(spark, tables_dir).rate_card)
     return rt.rate_compliance(run.clean, rt.rate_lookup(run.clean, card))
+
+
+def vendor_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bl.vendor_rate_trend(_run(spark, tables_dir).baseline)
