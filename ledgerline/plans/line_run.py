@@ -86,10 +86,15 @@ def qa_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).flags.select("line_id", "qa_status", "issues", "confidence_score")
 
 
-def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines kept out of the baseline by a critical check, written to their own table."""
+    from ledgerline.session import new_output_dir
     flags = _run(spark, tables_dir).flags
-    return flags.where(F.col("qa_status") == "QUARANTINED").select(
+    rows = flags.where(F.col("qa_status") == "QUARANTINED").select(
         "line_id", "source_file", "vendor", "call_date", "language", "minutes", "charge", "issues")
+    target = out_dir or new_output_dir(spark, "quarantine")
+    rows.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def issue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
