@@ -56,3 +56,37 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         "line_no", (F.col("_before") + inner - 1).cast("int"))
     return spread_input(lines.select("file_path", F.lit("csv").alias("sheet"), "line_no",
                                      csv_cells(F.col("value")).alias("cells")))
+
+
+def list_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` with its size and whether intake takes it.
+
+    Reads only file metadata: the binary-file source is projected to path
+    and length, so the contents are never loaded.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+             .select(_decoded_path(F.col("path")).alias("file_path"), "length"))
+    name = F.substring_index(F.col("file_path"), "/", -1)
+    lower = F.lower(name)
+    kept = (lower.endswith(".xlsx") | lower.endswith(".xls") | lower.endswith(".csv")) & ~name.startswith("~$")
+    return files.select("file_path", "length", kept.alias("kept"))
+
+
+def import_rate_card(spark: SparkSession, path: str) -> DataFrame:
+    """A rate-card CSV (Vendor, Modality, Language, Rate_Per_Minute) in the rate_card shape.
+
+    ``line_no`` is the line of the file, so later lines replace earlier ones
+    when the current card is derived. Header names are matched
+    case-insensitively; an unreadable rate is null.
+    """
+    lines = read_csv_folder(spark, path)
+    header = lines.where(F.col("line_no") == 0).select(
+        "file_path", F.transform("cells", lambda c: F.lower(F.trim(c))).alias("_h"))
+    body = lines.where(F.col("line_no") > 0).join(header, "file_path")
+
+    def cell(name: str):
+        return F.try_element_at(F.col("cells"), F.array_position("_h", name).cast("int"))
+
+    return body.select(F.col("line_no").cast("long").alias("line_no"), cell("vendor").alias("vendor"),
+                       cell("modality").alias("modality"), cell("language").alias("language"),
+                       cell("rate_per_minute").try_cast("double").alias("rate_per_minute"))

@@ -48,3 +48,28 @@ def test_line_numbers_exact_across_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i: row for i, row in enumerate(rows)}
+
+
+def test_upload_listing_reads_metadata_only(spark):
+    from ledgerline.sources.files import list_upload_files
+    folder = tempfile.mkdtemp(prefix="uploads-list-")
+    for name in ("A-2024-01.csv", "B 2024-02.XLSX", "~$B 2024-02.xlsx", "scan.pdf"):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("x" * 10)
+    got = {os.path.basename(r.file_path): (r.length, r.kept) for r in list_upload_files(spark, folder).collect()}
+    assert got == {"A-2024-01.csv": (10, True), "B 2024-02.XLSX": (10, True),
+                   "~$B 2024-02.xlsx": (10, False), "scan.pdf": (10, False)}
+
+
+def test_rate_card_import_keeps_file_order(spark):
+    from ledgerline.operators.rates import rate_card_current
+    from ledgerline.sources.files import import_rate_card
+    folder = tempfile.mkdtemp(prefix="rate-card-")
+    rows = [["Vendor", "Modality", "Language", "Rate_Per_Minute"],
+            ["Acme", "OPI", "Spanish", "0.75"], ["Acme", "VRI", "ANY", "0.95"],
+            ["Acme", "OPI", "Spanish", "0.80"], ["ANY", "OPI", "Thai", "bad"]]
+    with open(os.path.join(folder, "card.csv"), "w", newline="") as fh:
+        csv.writer(fh).writerows(rows)
+    card = import_rate_card(spark, folder)
+    current = {(r.vendor, r.modality, r.language): r.rate_per_minute for r in rate_card_current(card).collect()}
+    assert current == {("Acme", "OPI", "Spanish"): 0.80, ("Acme", "VRI", None): 0.95, (None, "OPI", "Thai"): None}
