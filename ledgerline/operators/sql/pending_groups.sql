@@ -5,5 +5,5 @@ WITH pending AS (
                ELSE 'pending' END = 'pending'
 )
 SELECT vendor, columns_signature, map_from_entries(entries) AS mapping, CAST(count(*) AS BIGINT) AS entries,
-       min(queued_at) AS first_queued_at, list_sort(list(entry_id)) AS entry_ids
+       min(queued_at) AT TIME ZONE 'UTC' AS first_queued_at, list_sort(list(entry_id)) AS entry_ids
 FROM pending GROUP BY vendor, columns_signature, entries

@@ -1,4 +1,4 @@
 SELECT CAST(row_number() OVER (ORDER BY corrected_at DESC, correction_id DESC) AS INTEGER) AS rank,
-       correction_id, corrected_at, vendor, field, original_column, corrected_column
+       correction_id, corrected_at AT TIME ZONE 'UTC' AS corrected_at, vendor, field, original_column, corrected_column
 FROM mapping_corrections WHERE original_column IS DISTINCT FROM corrected_column
 QUALIFY rank <= 50

@@ -10,7 +10,7 @@ last_end AS (
     SELECT run_id, action AS stage, details['status'] AS status FROM events WHERE kind = 'stage_end'
     QUALIFY row_number() OVER (PARTITION BY run_id, action ORDER BY ts DESC, event_id DESC) = 1
 )
-SELECT agg.run_id, agg.stage, started, ended,
+SELECT agg.run_id, agg.stage, started AT TIME ZONE 'UTC' AS started, ended AT TIME ZONE 'UTC' AS ended,
        CASE WHEN ended IS NULL THEN NULL
             ELSE (epoch_us(ended) - epoch_us(started)) / 1000000.0 END AS seconds,
        CASE WHEN ends = 0 THEN 'running' ELSE last_end.status END AS status
