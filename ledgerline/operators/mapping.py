@@ -8,15 +8,19 @@ and aggregate per (sheet, column).
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import mapping_rules
+
 from ledgerline.functions.mapping_rules import FIELDS
 from ledgerline.functions.mapping_rules import keyword_mapping as keyword_mapping_rules
 from ledgerline.functions.parsing import parse_amount, parse_sheet_date, to_number
 from ledgerline.functions.text import clean_header, file_name, strip_ws, vendor_key
 from ledgerline.operators.intake import SHEET, line_index
-from ledgerline.session import ship_package
 
 #: Date shapes counted by the date-likeness score (full match).
 DATE_SHAPES = [
@@ -49,6 +53,11 @@ def _first(arr: Column) -> Column:
 
 MAPPED_SCHEMA = "file_path string, sheet string, field string, column string"
 
+# The Python workers receive the header rules with the function itself
+# (pickled by value), so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(mapping_rules)
+
 
 def _map_headers(batches):
     import pandas as pd
@@ -67,7 +76,6 @@ def keyword_mapping(headers: DataFrame) -> DataFrame:
     The per-sheet header table has one row per selected sheet; the ordered
     rules run on it in Arrow batches.
     """
-    ship_package(headers.sparkSession)
     texts = headers.select(*SHEET, F.transform("headers", lambda s: s["h"]).alias("texts"))
     return texts.mapInPandas(_map_headers, MAPPED_SCHEMA)
 

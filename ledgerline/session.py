@@ -84,31 +84,6 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context).
-
-    Jobs that run pandas functions on executors need the package there. A
-    zip of it is added with ``addPyFile``, Spark's standard way to ship
-    Python code to a cluster; installed copies on the executors are then
-    shadowed by the same code the driver runs.
-    """
-    import zipfile
-    from pathlib import Path
-
-    sc = spark.sparkContext
-    marker = "_ledgerline_shipped"
-    if getattr(sc, marker, False):
-        return
-    root = Path(__file__).resolve().parent
-    target = Path(tempfile.mkdtemp(prefix="ledgerline-py-")) / "ledgerline.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for path in root.rglob("*"):
-            if path.suffix in (".py", ".sql"):
-                zf.write(path, Path("ledgerline") / path.relative_to(root))
-    sc.addPyFile(str(target))
-    setattr(sc, marker, True)
-
-
 def materialize(df):
     """Checkpoint a small intermediate table to the shared work folder.
 
