@@ -40,7 +40,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token count and digests of each document."""
-    return bpe.round_trip(docs, jobs.rank_file())
+    return bpe.round_trip(docs, jobs.tokenizer_path(jobs.RANK_FILE))
 
 
 STAGES = [

@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import bpe, exact_dedup, mixing, quality, simhash
+from ledgerline.llm import (bpe, exact_dedup, html_text, mixing, passages, quality, sharding, simhash, token_files,
+                            warc)
 from ledgerline.sources.tables import table_path
 
 #: Weights of the sources in turn, by code point of their names.
@@ -20,15 +21,25 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+#: Closes each document in token files.
+END_ID = 2
+
+SHARDS = 16
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
-def rank_file() -> str:
-    """Rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "pages"))
+
+
+def tokenizer_path(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +48,11 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken")
 
 
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, exactly or nearly."""
+    return passages.shared_passages(documents(spark, tables_dir))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     return simhash.near_duplicates(documents(spark, tables_dir), shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS)
@@ -47,6 +63,16 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(documents(spark, tables_dir))
 
 
+def token_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in the corpus's token files, as read back from them."""
+    return token_files.token_file_report(documents(spark, tables_dir), tokenizer_path(TOKENIZER_FILE), END_ID)
+
+
+def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of each document along a curve through source, language and size."""
+    return sharding.assign_shards(documents(spark, tables_dir), SHARDS)
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for each document."""
     return quality.quality_report(documents(spark, tables_dir))
@@ -54,4 +80,15 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of what they decode to."""
-    return bpe.round_trip(documents(spark, tables_dir), rank_file())
+    return bpe.round_trip(documents(spark, tables_dir), tokenizer_path(RANK_FILE))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record of each page in web archives, as read back from them."""
+    return warc.archive_pages(pages(spark, tables_dir)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.extract_text(pages(spark, tables_dir))
