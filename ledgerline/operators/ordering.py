@@ -1,11 +1,10 @@
-"""Positions in a sort order within groups, without one task per group.
-
-``ordered_position`` numbers the rows of each group by an ordering, like
-``row_number() over (partition by group order by ...)``, but a group may
-hold any share of the data: rows are range-partitioned on (group, order),
-so a large group is spread over many partitions; each partition numbers
-its own rows, and the counts of the group's earlier partitions (a table of
-at most groups x partitions rows) give the offset.
+"""Exact positions in a sort order, without one task per group.
+
+Rows are range-partitioned and sorted once and written with their place in
+their partition. The row counts of the partitions, one number each, then
+turn places into positions. Nothing is sorted or sampled a second time, so
+the numbers agree however often the result is read, and neither a large
+group nor many equal values end up in one task.
 """
 
 from __future__ import annotations
@@ -14,16 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerline.session import new_output_dir
+
+#: monotonically_increasing_id() counts a partition's rows in its low bits.
+PLACE_BITS = 33
+
+
+def row_numbers(df: DataFrame, order: list[str], name: str = "row_number",
+                partitions: int | None = None) -> DataFrame:
+    """``df`` with the position of each row by ``order``, from 0, in column ``name``.
+
+    The rows are written to the shared work folder. Rows that are equal in
+    all of ``order`` are numbered in any order.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, "ordered")
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    placed = ranged.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    placed = spark.read.parquet(path)
+    part = F.shiftright(name, PLACE_BITS)
+    # One row per partition.
+    counts = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__part")) - F.col("__rows")
+    offsets = counts.select("__part", before.alias("__before"))
+    place = F.col(name).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.join(offsets, part == F.col("__part")).withColumn(name, F.col("__before") + place).drop(
+        "__part", "__before")
+
 
 def ordered_position(df: DataFrame, keys: list[str], order: list[str], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_part")
-                               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*keys, "_part", F.coalesce(earlier, F.lit(0)).alias("_before"))
-    inside = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
-    numbered = ranged.join(offsets, [*keys, "_part"]).withColumn(
-        name, (F.col("_before") + inside).cast("int"))
-    return numbered.drop("_part", "_before")
+    """``df`` with the position of each row within its ``keys`` by ``order``, from 1."""
+    numbered = row_numbers(df, [*keys, *order], "__row", partitions)
+    first = numbered.groupBy(*[F.col(key).alias(f"__{key}") for key in keys]).agg(F.min("__row").alias("__first"))
+    same = [F.col(key).eqNullSafe(F.col(f"__{key}")) for key in keys]
+    return numbered.join(first, same).withColumn(name, (F.col("__row") - F.col("__first") + 1).cast("int")).drop(
+        "__row", "__first", *[f"__{key}" for key in keys])
