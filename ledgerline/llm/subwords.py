@@ -23,15 +23,17 @@ _IRREGULAR = (r"[ \n][ \n]|[\x00-\x09\x0b-\x1f\x7f-\x{a0}\x{1680}\x{2000}-\x{200
 #: Parts kept in memory; beyond it the table starts anew.
 KNOWN_PARTS = 1_200_000
 
-#: New parts that are encoded as one text.
+#: New parts that are encoded as one text, and texts encoded in one call: the
+#: library's own results take far more memory than the ids.
 JOINED = 500
+TEXTS = 50
 
 
 class SubwordEncoder:
     def __init__(self, tokenizer_file: str):
         self._library = Tokenizer.from_file(tokenizer_file)
         self._library.encode_special_tokens = True  # their strings are ordinary text
-        size = self._library.get_vocab_size()
+        self.vocabulary = size = self._library.get_vocab_size()
         # In a byte-level vocabulary each character stands for one byte.
         self._token_bytes = np.array([len(self._library.id_to_token(i) or "") for i in range(size)], np.int64)
         self._forget()
@@ -41,8 +43,8 @@ class SubwordEncoder:
         self._ids, self._starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, np.int32) for one in found]
+        return [np.array(one.ids, np.int32) for at in range(0, len(texts), TEXTS)
+                for one in self._library.encode_batch_fast(texts[at:at + TEXTS], add_special_tokens=False)]
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts. Those that start with white space and end with none are joined first."""

@@ -22,8 +22,9 @@ ids over all files.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ from ledgerline.session import new_output_dir
 BLOCK_IDS = 1 << 20
 
 #: Texts encoded at once.
-SLICE = 4000
+SLICE = 2000
 
 #: Stands for a missing document id, which sorts first.
 NO_ID = -(1 << 63)
@@ -86,44 +87,40 @@ def read_blocks(source: BinaryIO, id_of: np.ndarray) -> Iterator[tuple[np.ndarra
         yield doc_ids, counts, id_of[unpack(control, source.read(size), count)]
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, ids``: the ids of each text and ``end_id``, as 32-bit numbers; stored."""
+def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int, kind: str, id_col: str,
+                     text_col: str) -> tuple[DataFrame, np.ndarray]:
+    """``id, ids`` with the ids of each text and ``end_id``, and all ids that occur by frequency.
+
+    Ids are stored as numbers of the type ``kind``. Each task counts how
+    often it used which id; the driver adds these counts up per id of the
+    vocabulary. Ids used equally often are ordered by number.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = load_encoder(tokenizer_file), np.array([end_id], "<i4")
+        encoder, end = load_encoder(tokenizer_file), np.array([end_id])
+        uses = np.zeros(max(encoder.vocabulary, end_id + 1), np.int64)
         for batch in batches:
             for at in range(0, len(batch), SLICE):
                 part = batch.slice(at, SLICE)
-                ids = [np.concatenate([one, end]).astype("<i4").tobytes() for one in encoder.encode(part.column(1))]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+                ids = [np.concatenate([one, end]).astype(kind) for one in encoder.encode(part.column(1))]
+                uses += np.bincount(np.concatenate(ids), minlength=len(uses))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([one.tobytes() for one in ids], pa.binary()),
+                     pa.nulls(len(part), pa.list_(pa.int64())), pa.nulls(len(part), pa.list_(pa.int64()))],
+                    ["id", "ids", "used", "uses"])
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_pydict({
+            "id": pa.nulls(1, pa.int64()), "ids": pa.nulls(1, pa.binary()),
+            "used": pa.array([used], pa.list_(pa.int64())), "uses": pa.array([uses[used]], pa.list_(pa.int64()))})
 
     path = new_output_dir(documents.sparkSession, "token-ids")
     documents.select(documents[id_col].cast("long").alias("id"), documents[text_col].alias("text")).mapInArrow(
-        encode, "id long, ids binary").write.option("compression", "zstd").parquet(path)
-    return documents.sparkSession.read.parquet(path)
-
-
-def _ids(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "<i4")
-
-
-def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
-    """All ids that occur, most frequent first and by number within a frequency.
-
-    The driver receives one row per id of the vocabulary.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                part = np.bincount(np.concatenate([_ids(i) for i in batch.column(0).slice(at, SLICE).to_pylist()]))
-                total = np.pad(total, (0, max(0, len(part) - len(total))))
-                total[:len(part)] += part
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "uses"])
-
-    uses = encoded.select("ids").mapInArrow(count, "token long, uses long").groupBy("token").agg(
-        F.sum("uses").alias("uses"))
-    return np.array([row.token for row in sorted(uses.collect(), key=lambda row: (-row.uses, row.token))], "<u4")
+        encode, "id long, ids binary, used array<long>, uses array<long>").write.option(
+        "compression", "zstd").parquet(path)
+    stored = documents.sparkSession.read.parquet(path)
+    counts = stored.where("used is not null").select(F.explode(F.arrays_zip("used", "uses")).alias("of")).groupBy(
+        "of.used").agg(F.sum("of.uses").alias("uses")).collect()
+    frequent = sorted(counts, key=lambda row: (-row.uses, row.used))
+    return stored.where("ids is not null").select("id", "ids"), np.array([row.used for row in frequent], "<u4")
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2,
@@ -134,8 +131,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     stored and names exactly the files that finished tasks wrote.
     """
     spark = documents.sparkSession
-    encoded = encode_documents(documents, tokenizer_file, end_id, id_col, text_col)
-    id_of = ids_by_frequency(encoded)
+    kind = "<u2" if max(load_encoder(tokenizer_file).vocabulary, end_id + 1) <= 1 << 16 else "<u4"
+    encoded, id_of = encode_documents(documents, tokenizer_file, end_id, kind, id_col, text_col)
     with open_folder(folder).open_output_stream("ranks.bin") as out:
         out.write(id_of.tobytes())
     rank_of = np.zeros(int(id_of.max(initial=0)) + 1, np.uint32)
@@ -147,7 +144,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
             for batch in batches:
                 for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                     doc_ids.append(NO_ID if doc_id is None else doc_id)
-                    ids.append(_ids(data))
+                    ids.append(np.frombuffer(data, kind))
                     held += len(ids[-1])
                     if held >= BLOCK_IDS:
                         write_block(out, doc_ids, ids, rank_of)
@@ -165,8 +162,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     return spark.read.parquet(listing).where("ids > 0").select("file", before.alias("start"))
 
 
-def read_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """``id, start, ids`` of every document in ``files``; ``start`` counts the ids of all before it."""
+def _read_files(files: DataFrame, folder: str, columns: Callable[..., list[pa.Array]], schema: str) -> DataFrame:
+    """``columns(starts, counts, ids)`` of each block in ``files``, after the document id."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = open_folder(folder)
         with store.open_input_stream("ranks.bin") as source:
@@ -175,15 +174,25 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             with store.open_input_stream(name) as source:
                 for doc_ids, counts, ids in read_blocks(source, id_of):
                     starts = start + np.cumsum(counts) - counts
-                    ends = np.concatenate([[0], np.cumsum(counts) * 4]).astype(np.int32)
-                    data = pa.Array.from_buffers(pa.binary(), len(counts),
-                                                 [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(starts), data], ["id", "start", "ids"])
+                        [pa.array(doc_ids, mask=doc_ids == NO_ID), *columns(starts, counts, ids)], names)
                     start += len(ids)
 
-    return files.select("file", "start").repartition(max(1, files.count())).mapInArrow(
-        read, "id long, start long, ids binary")
+    return files.select("file", "start").repartition(max(1, files.count())).mapInArrow(read, schema)
+
+
+def _each(counts: np.ndarray, ids: np.ndarray) -> Iterator[memoryview]:
+    """The bytes of each document's ids as little-endian 32-bit numbers."""
+    data, ends = memoryview(ids.astype("<u4").tobytes()), 4 * np.cumsum(counts)
+    return (data[end - 4 * count:end] for end, count in zip(ends.tolist(), counts.tolist()))
+
+
+def read_token_files(files: DataFrame, folder: str) -> DataFrame:
+    """``id, start, ids`` of every document in ``files``; ``start`` counts the ids of all before it."""
+    def columns(starts: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> list[pa.Array]:
+        return [pa.array(starts), pa.array([one.tobytes() for one in _each(counts, ids)], pa.binary())]
+
+    return _read_files(files, folder, columns, "id long, start long, ids binary")
 
 
 def token_file_report(documents: DataFrame, tokenizer_file: str, end_id: int = 2, id_col: str = "doc_id",
@@ -197,6 +206,9 @@ def token_file_report(documents: DataFrame, tokenizer_file: str, end_id: int = 2
     """
     folder = new_output_dir(documents.sparkSession, "tokens")
     files = write_token_files(documents, folder, tokenizer_file, end_id, id_col, text_col)
-    return read_token_files(files, folder).select(
-        F.col("id").alias(id_col), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"))
+
+    def columns(starts: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> list[pa.Array]:
+        return [pa.array(starts), pa.array(counts), pa.array(map(crc32, _each(counts, ids)), pa.int64())]
+
+    return _read_files(files, folder, columns, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed(
+        "id", id_col)

@@ -66,3 +66,12 @@ def test_documents_come_back_in_order(spark, monkeypatch):
         start += len(ids)
     assert sorted(map(tuple, found), key=lambda r: r[1]) == expected
     assert tf.token_file_report(documents.limit(0), TOKENIZER).count() == 0
+
+
+def test_ids_can_be_read_back(spark, tmp_path):
+    documents = spark.createDataFrame([(2, "one two"), (1, "three")], "doc_id long, text string")
+    files = tf.write_token_files(documents, str(tmp_path / "tokens"), TOKENIZER)
+    rows = tf.read_token_files(files, str(tmp_path / "tokens")).orderBy("start").collect()
+    library = Tokenizer.from_file(TOKENIZER)
+    assert [(r.id, np.frombuffer(r.ids, "<u4").tolist()) for r in rows] == [
+        (1, library.encode("three").ids + [2]), (2, library.encode("one two").ids + [2])]
