@@ -4,8 +4,7 @@ A multinomial naive Bayes model over lower-case word tokens, trained on
 the distinct wordings the rules or the decision table classify. Training
 is two aggregations (class sizes, token counts per class); prediction is
 an explode, a join with the token table and an aggregation per wording.
-The model is a table of (token, class, log probability), small enough to
-broadcast after its size is checked.
+The model is a table of (token, class, log probability).
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.functions.joins import broadcast_if_small
 from ledgerline.functions.service import SERVICE_CLASSES, UNKNOWN
 
 
@@ -43,15 +41,17 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame
 
 def predict(texts: DataFrame, priors: DataFrame, likelihood: DataFrame) -> DataFrame:
     """Most likely class per distinct wording, with its log score."""
-    docs = texts.select("service_text", tokens().alias("tok")).where(F.size("tok") > 0)
-    pairs = docs.select("service_text", F.explode("tok").alias("token"))
+    docs = texts.select("service_text", tokens().alias("tok"))
+    # A wording without a token keeps one empty row, so the priors decide.
+    pairs = docs.select("service_text", F.explode_outer("tok").alias("token"))
     # Each token is scored under each of the four service classes: a fixed,
     # bounded expansion; classes without training wordings drop out at the
     # join with the priors.
     grid = pairs.withColumn("label", F.explode(F.array(*[F.lit(c) for c in SERVICE_CLASSES])))
-    grid = grid.join(broadcast_if_small(priors), "label")
-    scored = grid.join(broadcast_if_small(likelihood), ["label", "token"], "left").select(
-        "service_text", "label", "log_prior", F.coalesce("log_p", "log_unseen").alias("lp"))
+    grid = grid.join(priors, "label")
+    scored = grid.join(likelihood, ["label", "token"], "left").select(
+        "service_text", "label", "log_prior",
+        F.when(F.col("token").isNull(), 0.0).otherwise(F.coalesce("log_p", "log_unseen")).alias("lp"))
     sums = scored.groupBy("service_text", "label", "log_prior").agg(F.sum("lp").alias("ll"))
     ranked = sums.withColumn("score", F.col("ll") + F.col("log_prior")).withColumn(
         "_rn", F.row_number().over(Window.partitionBy("service_text").orderBy(F.col("score").desc(),

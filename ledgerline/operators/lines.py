@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.functions.joins import broadcast_if_small
 from ledgerline.functions.numbers import exact_sum, pct_or_zero
 from ledgerline.functions.service import ALL_CLASSES, SERVICE_CLASSES, UNKNOWN, rule_class
 from ledgerline.functions.text import lower_strip, strip_ws
@@ -80,9 +79,12 @@ def with_service_class(lines: DataFrame, service_answers: DataFrame) -> DataFram
     UNKNOWN, by their lower-cased trimmed text.
     """
     rule = rule_class(F.col("service_text"))
+    # Lines that the rules classify match no answer. Keys of their own spread
+    # them over all tasks, where a common null key would gather them in one.
+    own = F.concat(F.lit("\0"), F.col("line_id" if "line_id" in lines.columns else "service_text").cast("string"))
     keyed = lines.withColumn("_rule", rule).withColumn(
-        "_key", F.when(F.col("_rule") == UNKNOWN, lower_strip(F.col("service_text"))))
-    answers = broadcast_if_small(accepted_answers(service_answers))
+        "_key", F.when(F.col("_rule") == UNKNOWN, lower_strip(F.col("service_text"))).otherwise(own))
+    answers = accepted_answers(service_answers)
     joined = keyed.join(answers, keyed["_key"] == answers["_answer_key"], "left")
     answered = F.col("_answer").isNotNull()
     return (joined

@@ -20,7 +20,7 @@ from ledgerline.functions.mapping_rules import FIELDS
 from ledgerline.functions.mapping_rules import keyword_mapping as keyword_mapping_rules
 from ledgerline.functions.parsing import parse_amount, parse_sheet_date, to_number
 from ledgerline.functions.text import clean_header, file_name, strip_ws, vendor_key
-from ledgerline.operators.intake import SHEET, line_index
+from ledgerline.operators.intake import SHEET, kept_lines, line_index
 
 #: Date shapes counted by the date-likeness score (full match).
 DATE_SHAPES = [
@@ -37,9 +37,11 @@ DATE_SHAPES = [
 DATE_SHAPE_RE = "^(" + "|".join(f"(?:{p})" for p in DATE_SHAPES) + ")$"
 
 
-def header_texts(headers: DataFrame) -> DataFrame:
-    """Distinct non-null header texts of the selected sheets with their clean form."""
-    raw = headers.select(F.explode("headers").alias("h")).select(F.col("h.h").alias("header"))
+def header_texts(sheet_lines: DataFrame, selected: DataFrame) -> DataFrame:
+    """Distinct non-null cells of the selected sheets' header lines, as written, with their clean form."""
+    lines = selected.select(*SHEET, F.col("header_line").alias("line_no"))
+    raw = kept_lines(sheet_lines).join(lines, [*SHEET, "line_no"]).select(
+        F.explode("cells").alias("header")).where("header is not null")
     return raw.distinct().select("header", clean_header(F.col("header")).alias("clean"))
 
 
@@ -184,7 +186,7 @@ def data_confidence(rows: DataFrame, mappings: DataFrame, sample: int = 50) -> D
 
     lang = strip_ws(cell("language"))
     minutes_text = F.regexp_replace(F.regexp_replace(cell("minutes"), ",", ""),
-                                    r"(?i)\s*min(ute)?s?$", "")
+                                    r"(?i)\s*(min|minutes?)$", "")
     minutes_num = to_number(strip_ws(minutes_text))
     charge_num = to_number(strip_ws(F.regexp_replace(cell("charge"), r"\$|,", "")))
     checks = {

@@ -66,8 +66,8 @@ def language_value_score(value: Column) -> Column:
 
 
 def _decimals(num_text: Column) -> Column:
-    frac = F.regexp_extract(num_text, r"\.([0-9]+)", 1)
-    return F.length(F.regexp_replace(frac, "0+$", ""))
+    """Decimals as written: ``5.00`` has two."""
+    return F.length(F.regexp_extract(num_text, r"\.([0-9]+)", 1))
 
 
 def _minutes_text(value: Column) -> Column:
@@ -231,15 +231,15 @@ def cross_field(rows: DataFrame, mappings: DataFrame, checks: MappingChecks = Ma
         return F.when(m[field].isNotNull(), raw[m[field]])
 
     product = parse_amount(cell("minutes")) * parse_amount(cell("rate"))
-    charge = parse_amount(cell("charge"))
+    charge = to_number(_money_text(cell("charge")))  # null if unreadable: left out
     has_all = m["minutes"].isNotNull() & m["rate"].isNotNull() & m["charge"].isNotNull()
     consistent = F.abs(product - charge) / product <= checks.product_tolerance
     agg = first.groupBy(*SHEET).agg(
-        F.avg(F.when(has_all & (product > 0), F.when(consistent, 1.0).otherwise(0.0))).alias("consistency"),
+        F.avg(F.when(has_all & (product > 0) & charge.isNotNull(), F.when(consistent, 1.0).otherwise(0.0))).alias("consistency"),
         F.avg(F.when(cell("date").isNotNull(),
                      F.when(parse_sheet_date(cell("date")).isNotNull(), 1.0).otherwise(0.0))).alias("date_share"),
         F.avg(F.when(cell("language").isNotNull(),
-                     F.when(language_value_score(cell("language")) > 0, 1.0).otherwise(0.0)))
+                     F.when(language_value_score(cell("language")) == 1.0, 1.0).otherwise(0.0)))
         .alias("language_share"))
     present = F.filter(F.array("consistency", "date_share", "language_share"), lambda x: x.isNotNull())
     issues = F.array_compact(F.array(

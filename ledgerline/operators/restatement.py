@@ -12,12 +12,10 @@ def baseline_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys whose Cost or Calls differ between two baselines, or exist in one only."""
     b = before.select(*KEYS, F.col("Cost").alias("cost_before"), F.col("Calls").alias("calls_before"))
     a = after.select(*KEYS, F.col("Cost").alias("cost_after"), F.col("Calls").alias("calls_after"))
-    both = b.join(a, KEYS, "full")
-    filled = both.select(*KEYS, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("cost_before", "cost_after")],
-                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("calls_before", "calls_after")])
-    changed = ((F.col("cost_before") != F.col("cost_after")) | (F.col("calls_before") != F.col("calls_after"))
-               | F.col("cost_before").isNull())
-    only_one = both.select(*KEYS, (F.col("cost_before").isNull() | F.col("cost_after").isNull()).alias("_one"))
-    out = filled.join(only_one, KEYS).where(changed | F.col("_one"))
+    one_only = F.col("cost_before").isNull() | F.col("cost_after").isNull()
+    amounts = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("cost_before", "cost_after")]
+    calls = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("calls_before", "calls_after")]
+    both = b.join(a, KEYS, "full").select(*KEYS, *amounts, *calls, one_only.alias("_one"))
+    out = both.where("_one or cost_before != cost_after or calls_before != calls_after")
     return out.select(*KEYS, "cost_before", "cost_after", "calls_before", "calls_after",
                       (F.col("cost_after") - F.col("cost_before")).alias("delta_cost"))

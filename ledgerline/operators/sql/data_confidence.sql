@@ -10,9 +10,9 @@ checked AS (
                               AND lower(trim(f.language_cell, E' \t\n\r\f\x0B')) <> 'nan') AS ok_language,
            count(f.minutes_cell) AS n_minutes,
            count(*) FILTER (WHERE regexp_full_match(
-                 trim(regexp_replace(replace(f.minutes_cell, ',', ''), '\s*min(ute)?s?$', '', 'i'), E' \t\n\r\f\x0B'),
+                 trim(regexp_replace(replace(f.minutes_cell, ',', ''), '\s*(min|minutes?)$', '', 'i'), E' \t\n\r\f\x0B'),
                  '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-               AND TRY_CAST(trim(regexp_replace(replace(f.minutes_cell, ',', ''), '\s*min(ute)?s?$', '', 'i'), E' \t\n\r\f\x0B') AS DOUBLE) >= 0)
+               AND TRY_CAST(trim(regexp_replace(replace(f.minutes_cell, ',', ''), '\s*(min|minutes?)$', '', 'i'), E' \t\n\r\f\x0B') AS DOUBLE) >= 0)
              AS ok_minutes,
            count(f.charge_cell) AS n_charge,
            count(*) FILTER (WHERE regexp_full_match(trim(regexp_replace(f.charge_cell, '[$,]', '', 'g'), E' \t\n\r\f\x0B'),

@@ -105,8 +105,8 @@ def run_baseline_from_lines(spark: SparkSession, call_lines: DataFrame, service_
 
     log.event("QA Agent", "stage_start", "qa")
     flagged = run.flags.withColumn("Month", ln.month_of(F.col("call_date")))
-    flagged.write.mode("errorifexists").parquet(f"{out_dir}/_flagged")
-    flagged = spark.read.parquet(f"{out_dir}/_flagged")
+    flagged.write.mode("errorifexists").parquet(f"{out_dir}/flagged")
+    flagged = spark.read.parquet(f"{out_dir}/flagged")
     clean = flagged.where(F.col("qa_status") != "QUARANTINED")
     quarantined = flagged.where(F.col("qa_status") == "QUARANTINED")
     clean.write.mode("errorifexists").parquet(f"{out_dir}/lines")

@@ -14,7 +14,7 @@ from ledgerline.operators import mapping as mp
 from ledgerline.operators import profiles as pr
 from ledgerline.operators.learning import registry_current
 from ledgerline.session import materialize
-from ledgerline.sources.tables import Tables, spread_input
+from ledgerline.sources.tables import Tables
 
 
 class FileRun:
@@ -26,7 +26,7 @@ class FileRun:
     """
 
     def __init__(self, sheet_lines: DataFrame):
-        self.lines = spread_input(sheet_lines)
+        self.lines = sheet_lines
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -82,7 +82,7 @@ def sheet_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return it.preview_signature(spread_input(_lines(spark, tables_dir)))
+    return it.preview_signature(_lines(spark, tables_dir))
 
 
 def sheet_select(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,8 @@ def sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mp.header_texts(_run(spark, tables_dir).headers)
+    run = _run(spark, tables_dir)
+    return mp.header_texts(run.lines, run.selected)
 
 
 def keyword_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:

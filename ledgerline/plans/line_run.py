@@ -16,7 +16,7 @@ from ledgerline.operators import baseline as bl
 from ledgerline.operators import lines as ln
 from ledgerline.operators import scenarios as sc
 from ledgerline.operators import variance as pvm
-from ledgerline.sources.tables import Tables, spread_input
+from ledgerline.sources.tables import Tables
 
 
 class LineRun:
@@ -25,7 +25,7 @@ class LineRun:
     def __init__(self, call_lines: DataFrame, service_answers: DataFrame,
                  params: ln.QAParams = ln.QAParams()):
         self.params = params
-        self.call_lines = spread_input(call_lines)
+        self.call_lines = call_lines
         self.standardized = ln.standardize_lines(self.call_lines, keep=("loaded_at",))
         self.classified = ln.with_service_class(self.standardized, service_answers)
         self.survivors = ln.dedupe(self.classified, ln.SURVIVOR_COLUMNS)
@@ -322,7 +322,7 @@ def rate_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerline.operators import rates as rt
     run = _run(spark, tables_dir)
     card = rt.rate_card_current(Tables(spark, tables_dir).rate_card)
-    return rt.rate_compliance(run.clean, rt.rate_lookup(run.clean, card))
+    return rt.rate_compliance(rt.rate_lookup(run.clean, card, keep=("vendor", "modality", "charge")))
 
 
 def vendor_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import baseline as bl
 from ledgerline.operators import reconcile as rc
 from ledgerline.plans.line_run import LineRun
-from ledgerline.sources.tables import Tables, spread_input
+from ledgerline.sources.tables import Tables
 
 
 def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rc.invoice_candidates(spread_input(Tables(spark, tables_dir).sheet_lines))
+    return rc.invoice_candidates(Tables(spark, tables_dir).sheet_lines)
 
 
 def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

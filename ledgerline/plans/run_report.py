@@ -13,7 +13,7 @@ from ledgerline.operators import stages as st
 from ledgerline.operators.mapping import standardize_sheets
 from ledgerline.plans.file_run import FileRun, MappingRun
 from ledgerline.plans.line_run import LineRun
-from ledgerline.sources.tables import Tables, spread_input
+from ledgerline.sources.tables import Tables
 
 
 def run_counts(spark: SparkSession, tables_dir: str) -> dict[str, Column]:
@@ -24,7 +24,7 @@ def run_counts(spark: SparkSession, tables_dir: str) -> dict[str, Column]:
     mapping = MappingRun(files, t.mapping_registry)
     flags = lines.flags
     comparison = rc.vendor_comparison(lines.clean, rc.billed_totals(
-        rc.invoice_candidates(spread_input(t.sheet_lines))))
+        rc.invoice_candidates(t.sheet_lines)))
     base = lines.baseline
     summary = bl.exec_summary(base)
     caps, shift = sc.scenario_rate_caps(base), sc.scenario_modality_shift(base)

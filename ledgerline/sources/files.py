@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.sources.tables import spread_input
-
 #: A comma outside double quotes.
 CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -54,8 +52,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     inner = F.row_number().over(Window.partitionBy("file_path", "_block").orderBy("_seq"))
     lines = raw.join(offsets, ["file_path", "_block"]).withColumn(
         "line_no", (F.col("_before") + inner - 1).cast("int"))
-    return spread_input(lines.select("file_path", F.lit("csv").alias("sheet"), "line_no",
-                                     csv_cells(F.col("value")).alias("cells")))
+    return lines.select("file_path", F.lit("csv").alias("sheet"), "line_no",
+                        csv_cells(F.col("value")).alias("cells"))
 
 
 def list_upload_files(spark: SparkSession, folder: str) -> DataFrame:

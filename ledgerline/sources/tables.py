@@ -35,16 +35,3 @@ class Tables:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
 
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large table arrives as many files and splits, and this is a no-op.
-    A small or single-row-group table would otherwise push every narrow
-    stage before the first shuffle through one task; a round-robin
-    repartition to the default parallelism lets all cores work on it.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, parallelism // 2):
-        return df.repartition(parallelism)
-    return df
