@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.texts import in_small_batches
+
 #: Splits a text into the pieces that are encoded each by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -95,7 +97,7 @@ def round_trip(documents: DataFrame, rank_file: str, id_col: str = "doc_id", tex
                                            pa.array(of_bytes, pa.string())],
                                           ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return documents.select(documents[id_col], digests(documents[text_col]).alias("found")).select(
+    return in_small_batches(documents).select(documents[id_col], digests(documents[text_col]).alias("found")).select(
         documents[id_col], "found.*")
 
 

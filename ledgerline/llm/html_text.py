@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.texts import in_small_batches
 from ledgerline.session import new_output_dir
 
 #: A template is deduced from so many pages at least, and covers this share of its host's.
@@ -237,7 +238,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     template. Repeated ids are separate pages; an empty table gives no rows.
     """
     host = F.lower(F.regexp_extract(pages[url_col], r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    rows = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"),
+    rows = in_small_batches(pages).select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"),
                         F.when(host != "", F.xxhash64(host)).alias("host"))
     sites = rows.where("host is not null").select("host", F.xxhash64("id", "url").alias("page"), "html")
     templates = deduce_templates(sites)

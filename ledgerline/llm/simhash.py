@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.keyfilter import drop_ids
-from ledgerline.llm.texts import utf8
+from ledgerline.llm.texts import in_small_batches, utf8
 from ledgerline.session import new_output_dir
 
 BITS = 64
@@ -188,7 +188,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    rows = stored("rows", documents.select(documents[id_col].alias("id"),
+    rows = stored("rows", in_small_batches(documents).select(documents[id_col].alias("id"),
                                            fingerprint(documents[text_col], shingle_words).alias("print")))
     prints = stored("distinct", rows.groupBy("print").agg(F.min("id").alias("first_id")))
     roots = connected_components(near_links(prints, max_bits))

@@ -3,12 +3,27 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The characters that separate words.
 WHITE_SPACE = b" \t\n\v\f\r"
 
+#: Bytes that Arrow hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, after limiting the Arrow batches of its session by bytes.
+
+    By default a batch holds 10,000 rows or 64 MB, of which each worker needs
+    a multiple. A smaller limit of the session stays.
+    """
+    conf, limit = texts.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(conf.get(limit).rstrip("b")) > BATCH_BYTES:
+        conf.set(limit, f"{BATCH_BYTES}b")
+    return texts
+
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts as UTF-8 bytes, null as empty.

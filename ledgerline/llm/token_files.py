@@ -35,6 +35,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.llm.store import open_folder
 from ledgerline.llm.subwords import load_encoder
+from ledgerline.llm.texts import in_small_batches
 from ledgerline.session import new_output_dir
 
 #: Ids after which a block is closed.
@@ -113,7 +114,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int, kin
             "used": pa.array([used], pa.list_(pa.int64())), "uses": pa.array([uses[used]], pa.list_(pa.int64()))})
 
     path = new_output_dir(documents.sparkSession, "token-ids")
-    documents.select(documents[id_col].cast("long").alias("id"), documents[text_col].alias("text")).mapInArrow(
+    in_small_batches(documents).select(documents[id_col].cast("long").alias("id"), documents[text_col].alias("text")).mapInArrow(
         encode, "id long, ids binary, used array<long>, uses array<long>").write.option(
         "compression", "zstd").parquet(path)
     stored = documents.sparkSession.read.parquet(path)

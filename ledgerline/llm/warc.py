@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.keyfilter import key_filter, split_rows
 from ledgerline.llm.store import open_folder
-from ledgerline.llm.texts import utf8
+from ledgerline.llm.texts import in_small_batches, utf8
 from ledgerline.session import new_output_dir
 
 #: Bytes read from an archive at once.
@@ -133,7 +133,7 @@ def _with_first_page(pages: DataFrame, id_col: str, url_col: str, html_col: str,
     """``id, url, html, refers_to``: the smallest id with the same payload, null for that page itself."""
     html = F.coalesce(pages[html_col], F.lit(""))
     # Two digests, as pages with equal SHA-1 can be made on purpose.
-    rows = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), html.alias("html"),
+    rows = in_small_batches(pages).select(pages[id_col].alias("id"), pages[url_col].alias("url"), html.alias("html"),
                         F.concat(F.sha1(html), F.sha2(html, 256)).alias("digest"))
     shared = rows.where(F.octet_length("html") >= revisit_bytes).groupBy("digest").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages")
