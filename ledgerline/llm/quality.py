@@ -10,7 +10,7 @@ The order changes the time a run takes and never its result.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import WHITE_SPACE, utf8
+from ledgerline.llm.texts import WHITE_SPACE, in_small_batches, utf8
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -104,25 +104,18 @@ def rule_order(texts: DataFrame, rules: Sequence[Rule] = RULES, text_col: str =
                sample_rows: int = 400) -> list[Rule]:
     """``rules`` by rejected texts per second, highest first.
 
-    Each rule runs alone over the first ``sample_rows`` texts, inside a task;
-    the driver receives one row for each rule. Without rows the rules keep
-    their order.
+    Each rule runs alone over ``sample_rows`` texts, which the driver takes
+    from the first partitions. Without rows the rules keep their order.
     """
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [data for batch in batches for data in utf8(batch.column(0))]
-        seconds, rejected = [], []
-        for rule in rules:
-            fresh = [Text(data) for data in texts]
-            began = time.perf_counter()
-            rejected.append(sum(map(rule.rejects, fresh)))
-            seconds.append(time.perf_counter() - began)
-        yield pa.RecordBatch.from_pydict(
-            {"rule": list(range(len(rules))), "seconds": seconds, "rejected": rejected})
-
-    sample = texts.select(F.col(text_col)).limit(sample_rows)
-    found = {row.rule: row.rejected / max(row.seconds, 1e-9) for row in
-             sample.mapInArrow(measure, "rule long, seconds double, rejected long").collect()}
-    return sorted(rules, key=lambda rule: -found.get(rules.index(rule), 0.0))
+    sample = [(row[0] or "").encode("utf-8", "replace") for row in
+              texts.select(F.col(text_col)).limit(sample_rows).collect()]
+
+    def rejected_per_second(rule: Rule) -> float:
+        fresh = [Text(data) for data in sample]
+        began = time.perf_counter()
+        return sum(map(rule.rejects, fresh)) / max(time.perf_counter() - began, 1e-9)
+
+    return sorted(rules, key=rejected_per_second, reverse=True)
 
 
 def passes(text: Text, ordered: Sequence[Rule]) -> bool:
@@ -144,7 +137,7 @@ def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES, text_col: str
     Null and empty texts count as texts without words. Repeated rows are
     judged each by itself; an empty table stays empty.
     """
-    return documents.where(kept_by(rule_order(documents, rules, text_col), F.col(text_col)))
+    return in_small_batches(documents).where(kept_by(rule_order(documents, rules, text_col), F.col(text_col)))
 
 
 def quality_report(documents: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_id",
@@ -170,4 +163,4 @@ def quality_report(documents: DataFrame, rules: Sequence[Rule] = RULES, id_col:
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                           [*MEASURES, "base_failed", "kept"])
 
-    return documents.select(F.col(id_col), judge(F.col(text_col)).alias("found")).select(id_col, "found.*")
+    return in_small_batches(documents).select(F.col(id_col), judge(F.col(text_col)).alias("found")).select(id_col, "found.*")
