@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.texts import first_words, word_count
+from ledgerline.llm.texts import first_words, in_small_batches, word_count
 from ledgerline.session import new_output_dir
 
-RANGE_ROWS = 100_000
+RANGE_ROWS = 5_000
 
 #: Decides the order of documents within a source.
 ORDER_SEED = 17
@@ -68,7 +68,7 @@ class Mix:
         folder = new_output_dir(spark, "mix")
         self._documents, self._id, self._text, self._source = documents, id_col, text_col, source_col
 
-        documents.select(documents[id_col].alias("id"), documents[source_col].alias("source"),
+        in_small_batches(documents).select(documents[id_col].alias("id"), documents[source_col].alias("source"),
                          _order_key(documents[id_col]).alias("key"), word_count(documents[text_col]).alias("size"),
                          ).write.parquet(os.path.join(folder, "sizes"))
         self.rows = spark.read.parquet(os.path.join(folder, "sizes"))

@@ -24,7 +24,7 @@ def test_shares_follow_weights_up_to_the_cap():
     assert share_out({None: 0, "b": 9}, {None: 1, "b": 1}, 9, 3) == {None: 0, "b": 9}
 
 
-@pytest.mark.parametrize("range_rows", [100_000, 50])
+@pytest.mark.parametrize("range_rows", [5_000, 50])
 def test_each_source_fills_its_budget(spark, monkeypatch, range_rows):
     monkeypatch.setattr(mx, "RANGE_ROWS", range_rows)
     documents = corpus(spark)
