@@ -148,8 +148,16 @@ def parse_amount_cells(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     return texts.select("text", parse_amount(F.col("text")).alias("value"))
 
 
-def standardize_sheets(rows: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Canonical records from mapped sheet rows; vendor comes from the file name."""
+#: Clean header texts of the vendor's own call number.
+CALL_REF_HEADERS = ["call id", "session id"]
+
+
+def standardize_sheets(rows: DataFrame, mappings: DataFrame, with_call_ref: bool = False) -> DataFrame:
+    """Canonical records from mapped sheet rows; vendor comes from the file name.
+
+    ``with_call_ref`` adds the vendor's call number, which tells calls apart
+    that are alike in everything else.
+    """
     usable = mappings.where(F.col("mapping")["date"].isNotNull()
                             & F.col("mapping")["language"].isNotNull())
     joined = rows.join(usable, SHEET)
@@ -162,11 +170,14 @@ def standardize_sheets(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     modality = F.when(m["modality"].isNull(), F.lit("UNKNOWN")).otherwise(strip_ws(cell("modality")))
     minutes = F.coalesce(parse_amount(cell("minutes")), F.lit(0.0))
     charge = F.coalesce(parse_amount(cell("charge")), F.lit(0.0))
+    numbered = F.map_filter("raw", lambda header, value: clean_header(header).isin(CALL_REF_HEADERS)
+                            & value.isNotNull())
+    call_ref = strip_ws(_first(F.map_values(numbered)))
     out = joined.select(
         *SHEET, "line_no", file_name(F.col("file_path")).alias("source_file"),
         vendor_key(F.col("file_path")).alias("vendor"), parse_sheet_date(cell("date")).alias("date"),
         language.alias("language"), modality.alias("modality"), minutes.alias("minutes"),
-        charge.alias("charge"))
+        charge.alias("charge"), *([call_ref.alias("call_ref")] if with_call_ref else []))
     out = out.withColumn("rate_per_minute", F.when(F.col("minutes") > 0,
                                                    F.try_divide(F.col("charge"), F.col("minutes")))
                          .otherwise(F.lit(0.0)))
@@ -247,7 +258,7 @@ def vendor_hints(headers: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def canonical_lines(standardized: DataFrame) -> DataFrame:
-    """Standardised sheet rows in the shape of extracted call lines.
+    """Standardised sheet rows (with their call numbers) in the shape of extracted call lines.
 
     Lets the line stages (service class, duplicates, quality, baseline) run
     unchanged on data that came in through spreadsheet intake.
@@ -257,4 +268,4 @@ def canonical_lines(standardized: DataFrame) -> DataFrame:
         F.col("line_no").alias("row_no"), "vendor", F.col("date").alias("call_date"),
         F.lit(None).cast("timestamp").alias("call_start"), F.lit(None).cast("timestamp").alias("call_end"),
         "language", F.col("modality").alias("service_text"), "minutes", "charge",
-        F.lit(None).cast("string").alias("call_ref"), F.lit(None).cast("timestamp").alias("loaded_at"))
+        "call_ref", F.lit(None).cast("timestamp").alias("loaded_at"))

@@ -204,7 +204,7 @@ def run_files(spark: SparkSession, sheet_lines: DataFrame, registry: DataFrame,
     it.intake_report(run.profile, run.selected).write.json(f"{out_dir}/audit/intake")
     pr.schema_audit(mapping.gate, mapping.final, mapping.sources).write.json(f"{out_dir}/audit/schema")
     sheet_lineage(mapping).write.json(f"{out_dir}/audit/standardize")
-    lines = mp.canonical_lines(mp.standardize_sheets(run.rows, final))
+    lines = mp.canonical_lines(mp.standardize_sheets(run.rows, final, with_call_ref=True))
     return run_baseline_from_lines(spark, lines, service_answers, out_dir).baseline
 
 

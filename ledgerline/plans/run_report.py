@@ -90,7 +90,8 @@ def sheet_lineage(mapping: MappingRun) -> DataFrame:
     out = (mapping.gate.join(mapping.final, it.SHEET).join(read, it.SHEET, "left")
            .join(extracted, it.SHEET, "left"))
     lines_read = F.coalesce("lines_read", F.lit(0)).cast("bigint")
-    kept = F.coalesce("extracted", F.lit(0)).cast("bigint")
+    # A sheet that the gate skips gives no lines.
+    kept = F.when(F.col("decision") == "load", F.coalesce("extracted", F.lit(0))).otherwise(0).cast("bigint")
     return out.select(*it.SHEET, F.coalesce(F.col("mapping")["charge"], F.lit("MISSING")).alias("cost_column"),
                       "final_confidence", "decision", lines_read.alias("lines_read"), kept.alias("extracted"),
                       (lines_read - kept).alias("dropped"))
