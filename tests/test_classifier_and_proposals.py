@@ -43,7 +43,8 @@ def test_classifier_on_made_up_wordings(spark):
     out = {r.service_text: r.predicted for r in nb.predict(
         spark.createDataFrame([("Phone line",), ("tablet video",), ("",)], "service_text string"),
         priors, likelihood).collect()}
-    assert out == {"Phone line": "OPI", "tablet video": "VRI"}
+    # Without a word to go by the priors decide; they are equal here, so the first label is taken.
+    assert out == {"Phone line": "OPI", "tablet video": "VRI", "": "OPI"}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
