@@ -27,11 +27,15 @@ def clean_header(text: str) -> str:
     return text.strip(WHITESPACE).lower().replace("\n", " ").replace(".", "")
 
 
-def keyword_mapping(headers: list[str]) -> list[tuple[str, str]]:
-    """(field, header) pairs in field order; each header used at most once."""
+def keyword_mapping(headers: list[str], known: dict[str, str] | None = None) -> list[tuple[str, str]]:
+    """(field, header) pairs in field order.
+
+    ``known`` fields keep their given header; each other field takes a
+    header that no field has yet.
+    """
     clean = [clean_header(h) for h in headers]
-    taken: set[int] = set()
-    picks: dict[str, int] = {}
+    picks = {field: headers.index(header) for field, header in (known or {}).items()}
+    taken = set(picks.values())
 
     def first(match) -> int | None:
         for i, c in enumerate(clean):
@@ -40,6 +44,8 @@ def keyword_mapping(headers: list[str]) -> list[tuple[str, str]]:
         return None
 
     for field, keywords in FIELD_KEYWORDS:
+        if field in picks:
+            continue
         i = first(lambda c: c in keywords)
         if i is None:
             i = first(lambda c: any(k in c for k in keywords))

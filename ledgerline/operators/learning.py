@@ -55,15 +55,15 @@ def pending_groups(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
                          "first_queued_at", "entry_ids")
 
 
-def mapping_learning_loop(registry: DataFrame, queue: DataFrame) -> DataFrame:
+def reviewed_registry(registry: DataFrame, queue: DataFrame) -> DataFrame:
     """Registry after applying reviewed proposals: current entry per key."""
     history = registry.select(
-        "registry_key", "vendor", "columns_signature", "mapping", "source", "saved_at",
+        "registry_key", "vendor", "columns_signature", "columns", "mapping", "source", "saved_at",
         F.lit(0).alias("_from_queue"), F.lit(None).cast("bigint").alias("_entry"),
         "field_confidence", "data_confidence")
     reviewed = queue.where(F.col("review").isin("approve", "edit")).select(
         F.concat_ws("::", "vendor", "columns_signature").alias("registry_key"), "vendor",
-        "columns_signature",
+        "columns_signature", "columns",
         F.when(F.col("review") == "edit", F.col("edited_mapping")).otherwise(F.col("mapping"))
         .alias("mapping"),
         F.lit("approved").alias("source"), F.col("reviewed_at").alias("saved_at"),
@@ -74,7 +74,7 @@ def mapping_learning_loop(registry: DataFrame, queue: DataFrame) -> DataFrame:
         F.col("saved_at").desc_nulls_last(), F.col("_from_queue").desc(), F.col("_entry").desc(),
         F.col("field_confidence").desc(), F.col("data_confidence").desc(), F.col("source").asc())
     return (both.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1)
-            .select("registry_key", "vendor", "columns_signature", "mapping", "source", "saved_at"))
+            .select(*REGISTRY_COLUMNS))
 
 
 def open_queue(queue: DataFrame) -> DataFrame:
@@ -103,11 +103,14 @@ def vendor_patterns(diff: DataFrame) -> DataFrame:
 
 
 def recent_corrections(diff: DataFrame, vendor: str | None = None, n: int = 50) -> DataFrame:
-    """The n newest corrections, optionally of one vendor (a top-k report)."""
+    """The n newest corrections, optionally of one vendor (a top-k report).
+
+    ``vendor_filter`` names the vendor asked for, 'All' without one.
+    """
     rows = diff if vendor is None else diff.where(F.col("vendor") == F.lit(vendor))
     order = [F.col("corrected_at").desc(), F.col("correction_id").desc()]
     top = rows.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+    return top.select(F.lit(vendor or "All").alias("vendor_filter"), F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "correction_id", "corrected_at", "vendor", "field", "original_column",
                       "corrected_column")
 

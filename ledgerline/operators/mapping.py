@@ -53,7 +53,7 @@ def _first(arr: Column) -> Column:
     return F.try_element_at(arr, F.lit(1))
 
 
-MAPPED_SCHEMA = "file_path string, sheet string, field string, column string"
+MAPPED_SCHEMA = "file_path string, sheet string, field string, column string, how string"
 
 # The Python workers receive the header rules with the function itself
 # (pickled by value), so executors need no copy of this package.
@@ -66,25 +66,41 @@ def _map_headers(batches):
 
     for pdf in batches:
         out = []
-        for file_path, sheet, texts in zip(pdf["file_path"], pdf["sheet"], pdf["texts"]):
-            for field, column in keyword_mapping_rules(list(texts)):
-                out.append((file_path, sheet, field, column))
-        yield pd.DataFrame(out, columns=["file_path", "sheet", "field", "column"])
+        for row in pdf.itertuples(index=False):
+            known = dict(zip(row.hint_fields, row.hint_columns))
+            for field, column in keyword_mapping_rules(list(row.texts), known):
+                how = "hint" if field in known else "keyword"
+                out.append((row.file_path, row.sheet, field, column, how))
+        yield pd.DataFrame(out, columns=["file_path", "sheet", "field", "column", "how"])
 
 
-def keyword_mapping(headers: DataFrame) -> DataFrame:
-    """One row per mapped (sheet, field) with the header text it maps to.
+def named_columns(headers: DataFrame, hints: DataFrame | None = None) -> DataFrame:
+    """Fields mapped by header text: learned hints first, then the keyword rules.
 
-    The per-sheet header table has one row per selected sheet; the ordered
-    rules run on it in Arrow batches.
+    ``how`` tells which of the two ('hint' or 'keyword'). The per-sheet
+    header table has one row per selected sheet; the ordered rules run on
+    it in Arrow batches.
     """
     texts = headers.select(*SHEET, F.transform("headers", lambda s: s["h"]).alias("texts"))
-    return texts.mapInPandas(_map_headers, MAPPED_SCHEMA)
+    none = F.array().cast("array<string>")
+    if hints is None:
+        known = texts.select("*", none.alias("hint_fields"), none.alias("hint_columns"))
+    else:
+        per_sheet = hints.groupBy(*SHEET).agg(F.collect_list(F.struct("field", "column")).alias("_hints"))
+        known = texts.join(per_sheet, SHEET, "left").select(
+            *SHEET, "texts", F.coalesce("_hints.field", none).alias("hint_fields"),
+            F.coalesce("_hints.column", none).alias("hint_columns"))
+    return known.mapInPandas(_map_headers, MAPPED_SCHEMA)
+
+
+def keyword_mapping(headers: DataFrame) -> DataFrame:
+    """One row per (sheet, field) that the keyword rules map, with the header text."""
+    return named_columns(headers).drop("how")
 
 
-def mapping_by_sheet(headers: DataFrame) -> DataFrame:
+def mapping_by_sheet(headers: DataFrame, columns: DataFrame) -> DataFrame:
     """(sheet, mapping map field -> header) for every selected sheet."""
-    pairs = keyword_mapping(headers).groupBy(*SHEET).agg(
+    pairs = columns.groupBy(*SHEET).agg(
         F.map_from_entries(F.collect_list(F.struct("field", "column"))).alias("_m"))
     empty = F.create_map().cast("map<string,string>")
     return (headers.select(*SHEET).join(pairs, SHEET, "left")
@@ -221,11 +237,16 @@ def data_confidence(rows: DataFrame, mappings: DataFrame, sample: int = 50) -> D
                       F.coalesce(mean, F.lit(0.0)).alias("data_confidence"))
 
 
-def registry_lookup(headers: DataFrame, signatures: DataFrame, current_registry: DataFrame) -> DataFrame:
-    """Learned mapping per selected sheet by vendor and header signature."""
-    sheets = headers.join(signatures, SHEET).select(
+def registry_keys(headers: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Registry key (vendor and header signature) and header texts of each selected sheet."""
+    return headers.join(signatures, SHEET).select(
         *SHEET, F.transform("headers", lambda s: s["h"]).alias("_texts"),
         F.concat_ws("::", vendor_key(F.col("file_path")), F.col("signature")).alias("registry_key"))
+
+
+def registry_lookup(headers: DataFrame, signatures: DataFrame, current_registry: DataFrame) -> DataFrame:
+    """Learned mapping per selected sheet by vendor and header signature."""
+    sheets = registry_keys(headers, signatures)
     reg = current_registry.select("registry_key", F.col("mapping").alias("_m"))
     joined = sheets.join(reg, "registry_key", "left")
     found = F.col("_m").isNotNull()
@@ -257,6 +278,11 @@ def vendor_hints(headers: DataFrame, patterns: DataFrame) -> DataFrame:
     return out.where(F.col("column").isNotNull())
 
 
+def file_line_id() -> Column:
+    """Id of a line of an uploaded file, from its place in the file."""
+    return F.xxhash64("file_path", "sheet", "line_no")
+
+
 def canonical_lines(standardized: DataFrame) -> DataFrame:
     """Standardised sheet rows (with their call numbers) in the shape of extracted call lines.
 
@@ -264,7 +290,7 @@ def canonical_lines(standardized: DataFrame) -> DataFrame:
     unchanged on data that came in through spreadsheet intake.
     """
     return standardized.select(
-        F.xxhash64("file_path", "sheet", "line_no").alias("line_id"), "source_file", "sheet",
+        file_line_id().alias("line_id"), "source_file", "sheet",
         F.col("line_no").alias("row_no"), "vendor", F.col("date").alias("call_date"),
         F.lit(None).cast("timestamp").alias("call_start"), F.lit(None).cast("timestamp").alias("call_end"),
         "language", F.col("modality").alias("service_text"), "minutes", "charge",

@@ -184,7 +184,7 @@ def column_ratios(rows: DataFrame) -> DataFrame:
     """Whole-column shares: parseable date, numeric, known language."""
     values = column_values(rows)
     v = F.col("value")
-    numeric = to_number(_minutes_text(F.regexp_replace(v, r"\$", "")))
+    numeric = to_number(_money_text(v))
     return values.groupBy(*SHEET, "column").agg(
         F.avg(F.when(parse_sheet_date(v).isNotNull(), 1.0).otherwise(0.0)).alias("date_share"),
         F.avg(F.when(numeric.isNotNull(), 1.0).otherwise(0.0)).alias("numeric_share"),
@@ -199,14 +199,15 @@ def mapping_prune(mappings: DataFrame, types: DataFrame, ratios: DataFrame,
     keywords = F.create_map(*[x for f, kw in FIELD_KEYWORDS for x in (F.lit(f), _array(kw))])
     exact = F.coalesce(F.array_contains(keywords[F.col("field")], clean_header(F.col("column"))),
                        F.lit(False))
+    # A column without values has no shares, which leaves the last three reasons null.
     typ, conf = F.col("inferred_type"), F.coalesce(F.col("confidence"), F.lit(0.0))
     mismatch = (typ.isNotNull() & (typ != F.col("field")) & (typ != "unknown")
                 & (conf >= checks.min_type_confidence) & ~exact)
-    bad_date = (F.col("field") == "date") & (F.coalesce("date_share", F.lit(0.0)) < checks.min_date_parse)
+    bad_date = (F.col("field") == "date") & (F.col("date_share") < checks.min_date_parse)
     bad_number = (F.col("field").isin("minutes", "charge", "rate")
-                  & (F.coalesce("numeric_share", F.lit(0.0)) < checks.min_numeric_rate))
+                  & (F.col("numeric_share") < checks.min_numeric_rate))
     bad_language = ((F.col("field") == "language")
-                    & (F.coalesce("language_share", F.lit(0.0)) < checks.min_language_match)
+                    & (F.col("language_share") < checks.min_language_match)
                     & (F.coalesce(typ, F.lit("unknown")) != "language"))
     reason = (F.when(mismatch, "inferred type differs").when(bad_date, "dates do not parse")
               .when(bad_number, "values are not numeric").when(bad_language, "languages not recognised"))

@@ -1,18 +1,16 @@
-"""External mapping proposals and validator verdicts, applied to sheet mappings.
+"""Mappings proposed from outside and outside checks of the mappings found by rules.
 
-Proposals arrive as rows (sheet, mapping, per-field confidence text); in
-the stored registry these are the entries whose source is a model. All
-work is per-sheet array and map expressions after one join.
+Both arrive as one row per field under the registry key of a sheet (vendor
+and header signature). The newest proposal or check of a key counts. All
+work after that is per-sheet map expressions over joins on the key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.functions.mapping_rules import FIELDS
-from ledgerline.functions.text import vendor_key
 from ledgerline.operators.intake import SHEET
 
 DEFAULT_CONFIDENCE = 0.8
@@ -20,64 +18,78 @@ MIN_FIELD_CONFIDENCE = 0.5
 MIN_FIELDS = 3
 
 
-def _conf(confidences: Column, field: Column) -> Column:
-    return F.coalesce(confidences[field].try_cast("double"), F.lit(DEFAULT_CONFIDENCE))
+def latest_proposals(proposals: DataFrame) -> DataFrame:
+    """Newest proposal per registry key: proposed header and confidence by field.
+
+    A missing confidence counts as 0.8. Of several rows for one field the
+    last (by ``proposal_id``) counts.
+    """
+    value = F.struct("proposal_id", F.col("column_name").alias("column"),
+                     F.coalesce("confidence", F.lit(DEFAULT_CONFIDENCE)).alias("confidence"))
+    return _newest(proposals, "proposed_at", value, "proposed")
 
 
-def latest_model_proposals(registry: DataFrame) -> DataFrame:
-    """Newest model-sourced registry entry per key, as a proposal."""
-    ai = registry.where((F.col("source") == "ai") & F.col("ai_confidences").isNotNull())
-    order = Window.partitionBy("registry_key").orderBy(F.col("saved_at").desc(),
-                                                        F.col("field_confidence").desc())
-    return (ai.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1)
-            .select("registry_key", F.col("mapping").alias("proposed"),
-                    F.col("ai_confidences").alias("confidences")))
+def latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Newest check per registry key: verdict and confidence by field ('overall' for the whole)."""
+    return _newest(verdicts, "answered_at", F.struct("verdict_id", "ok", "confidence"), "verdict")
 
 
-def _keyed(headers: DataFrame, signatures: DataFrame) -> DataFrame:
-    return headers.join(signatures, SHEET).select(
-        *SHEET, F.transform("headers", lambda s: s["h"]).alias("_texts"),
-        F.concat_ws("::", vendor_key(F.col("file_path")), F.col("signature")).alias("registry_key"))
+def _newest(rows: DataFrame, time: str, value, name: str) -> DataFrame:
+    # One row per field and time first, so that repeated rows do not add up.
+    fields = rows.groupBy("registry_key", time, "field").agg(F.max(value).alias("_v"))
+    answers = fields.groupBy("registry_key", time).agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "_v"))).alias(name))
+    return answers.groupBy("registry_key").agg(F.max_by(name, time).alias(name))
 
 
-def proposal_merge(headers: DataFrame, signatures: DataFrame, proposals: DataFrame) -> DataFrame:
+def proposal_merge(sheets: DataFrame, proposals: DataFrame) -> DataFrame:
     """Keep proposed fields that are canonical, name a sheet header and are confident enough.
 
-    Missing confidences count as 0.8; fields below 0.5 are dropped; the
-    proposal is accepted when at least three fields remain.
+    ``sheets`` holds the registry key and header texts of each sheet.
+    Fields below a confidence of 0.5 are dropped; the proposal is accepted
+    when at least three fields remain.
     """
-    joined = _keyed(headers, signatures).join(proposals, "registry_key")
-    kept = F.map_filter("proposed", lambda k, v: F.array_contains(F.array(*[F.lit(f) for f in FIELDS]), k)
-                        & F.array_contains(F.col("_texts"), v)
-                        & (_conf(F.col("confidences"), k) >= MIN_FIELD_CONFIDENCE))
-    out = joined.withColumn("_kept", kept)
-    accepted = F.size(F.map_keys("_kept")) >= MIN_FIELDS
-    return out.select(*SHEET, "registry_key", F.size(F.map_keys("proposed")).alias("proposed_fields"),
-                      F.size(F.map_keys("_kept")).alias("kept_fields"), accepted.alias("accepted"),
-                      F.when(accepted, F.col("_kept")).alias("mapping"))
-
-
-def proposal_verdict(mappings: DataFrame, headers: DataFrame, signatures: DataFrame,
-                     proposals: DataFrame) -> DataFrame:
-    """Fields of each sheet's mapping after an external validator's verdict.
-
-    The validator agrees with a field when it proposes the same header for
-    it, with its confidence for that field. When it rejects the sheet as a
-    whole (most fields disagree) with mean confidence >= 0.5, every field is
-    dropped; otherwise a field is dropped only when rejected with
-    confidence >= 0.5.
+    known = F.array(*[F.lit(f) for f in FIELDS])
+    kept = F.map_filter("proposed", lambda field, p: F.array_contains(known, field)
+                        & F.coalesce(F.array_contains("_texts", p["column"]), F.lit(False))
+                        & (p["confidence"] >= MIN_FIELD_CONFIDENCE))
+    out = sheets.join(latest_proposals(proposals), "registry_key").withColumn("_kept", kept)
+    accepted = F.size("_kept") >= MIN_FIELDS
+    return out.select(*SHEET, "registry_key", F.size("proposed").alias("proposed_fields"),
+                      F.size("_kept").alias("kept_fields"), accepted.alias("accepted"),
+                      F.when(accepted, F.transform_values("_kept", lambda _, p: p["column"])).alias("mapping"))
+
+
+def proposal_verdict(mappings: DataFrame, sheets: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Every mapped field of the checked sheets, with whether it stays.
+
+    A field goes when its check rejects it with a confidence of 0.5 or
+    more, and all fields go when the mapping as a whole is rejected so. The
+    whole takes the mean confidence of its fields when it has none. Fields
+    without a check, or with an undecided one, stay.
     """
-    keyed = _keyed(headers, signatures).select(*SHEET, "registry_key")
-    joined = mappings.join(keyed, SHEET).join(proposals, "registry_key")
-    pairs = joined.select(*SHEET, "proposed", "confidences", F.explode("mapping").alias("field", "column"))
-    ok = F.coalesce(F.col("proposed")[F.col("field")] == F.col("column"), F.lit(False))
-    scored = pairs.withColumn("ok", ok).withColumn("confidence", _conf(F.col("confidences"), F.col("field")))
-    per_sheet = scored.groupBy(*SHEET).agg(F.avg(F.col("ok").cast("double")).alias("_agree"),
-                                           F.avg("confidence").alias("_mean_conf"))
-    out = scored.join(per_sheet, SHEET)
-    sheet_rejected = (F.col("_agree") < 0.5) & (F.col("_mean_conf") >= MIN_FIELD_CONFIDENCE)
-    field_rejected = ~F.col("ok") & (F.col("confidence") >= MIN_FIELD_CONFIDENCE)
-    kept = ~(sheet_rejected | field_rejected)
-    return out.select(*SHEET, "field", "column", "ok", "confidence", kept.alias("kept"),
-                      F.when(sheet_rejected, "sheet rejected").when(field_rejected, "field rejected")
-                      .alias("reason"))
+    checked = mappings.join(sheets.select(*SHEET, "registry_key"), SHEET).join(
+        latest_verdicts(verdicts), "registry_key")
+    scores = F.filter(F.map_values(F.map_filter("verdict", lambda field, _: field != "overall")),
+                      lambda v: v["confidence"].isNotNull())
+    mean = F.when(F.size(scores) > 0,
+                  F.aggregate(scores, F.lit(0.0), lambda total, v: total + v["confidence"]) / F.size(scores))
+    whole = F.col("verdict")["overall"]
+    whole_rejected = F.coalesce(~whole["ok"] & (F.coalesce(whole["confidence"], mean) >= MIN_FIELD_CONFIDENCE),
+                                F.lit(False))
+    fields = checked.select(*SHEET, "verdict", whole_rejected.alias("_whole"),
+                            F.explode("mapping").alias("field", "column"))
+    own = F.col("verdict")[F.col("field")]
+    rejected = F.coalesce(~own["ok"] & (own["confidence"] >= MIN_FIELD_CONFIDENCE), F.lit(False))
+    return fields.select(
+        *SHEET, "field", "column", own["ok"].alias("ok"), own["confidence"].alias("confidence"),
+        (~F.col("_whole") & ~rejected).alias("kept"),
+        F.when(F.col("_whole"), "sheet rejected").when(rejected, "field rejected").alias("reason"))
+
+
+def without_rejected(mappings: DataFrame, verdict: DataFrame) -> DataFrame:
+    """The mappings without the fields that an outside check rejects."""
+    rejected = verdict.where(~F.col("kept")).groupBy(*SHEET).agg(F.collect_set("field").alias("_rejected"))
+    stays = F.map_filter("mapping", lambda field, _: ~F.array_contains("_rejected", field))
+    return mappings.join(rejected, SHEET, "left").select(
+        *SHEET, F.when(F.col("_rejected").isNull(), F.col("mapping")).otherwise(stays).alias("mapping"))

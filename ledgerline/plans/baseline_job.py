@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,23 +49,39 @@ class RunOutputs:
     validation: DataFrame
 
 
-class _StageLog:
-    def __init__(self, run_id: str):
-        self.run_id = run_id
-        self.rows: list[dict] = []
-        self._next = 0
+class StageLog:
+    """Events of one run, in the shape of the run log.
+
+    Event ids grow within the run and start at a random place, so that the
+    logs of many runs can be read together.
+    """
+
+    def __init__(self):
+        self.run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+        self._rows: list[dict] = []
+        self._next = (uuid.uuid4().int >> 86) << 20
 
     def event(self, agent: str, kind: str, action: str, records: int | None = None,
               status: str | None = None) -> None:
         self._next += 1
         details = {"status": status} if status else None
-        self.rows.append({
+        self._rows.append({
             "event_id": self._next, "run_id": self.run_id, "ts": dt.datetime.now(dt.timezone.utc),
             "agent": agent, "kind": kind, "action": action, "records": records, "details": details})
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        full = [{f.name: r.get(f.name) for f in RUN_EVENTS.fields} for r in self.rows]
-        return spark.createDataFrame(full, RUN_EVENTS)
+    @contextmanager
+    def stage(self, agent: str, name: str) -> Iterator[dict]:
+        """Log start and end of a stage; the block may set its ``records`` and ``status``."""
+        self.event(agent, "stage_start", name)
+        result = {"records": None, "status": "OK"}
+        yield result
+        self.event(agent, "stage_end", name, **result)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Append the events logged since the last call."""
+        full = [{f.name: r.get(f.name) for f in RUN_EVENTS.fields} for r in self._rows]
+        spark.createDataFrame(full, RUN_EVENTS).write.mode("append").parquet(path)
+        self._rows = []
 
 
 def manifest(standardized: DataFrame, clean_lines: DataFrame) -> DataFrame:
@@ -98,41 +116,42 @@ def validation_checks(baseline: DataFrame, clean_lines: DataFrame, tolerance: fl
 
 
 def run_baseline_from_lines(spark: SparkSession, call_lines: DataFrame, service_answers: DataFrame,
-                            out_dir: str, params: ln.QAParams = ln.QAParams()) -> RunOutputs:
-    run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-    log = _StageLog(run_id)
+                            out_dir: str, params: ln.QAParams = ln.QAParams(), log: StageLog | None = None,
+                            labels: dict[str, str] | None = None) -> RunOutputs:
+    """Run the line job and write its outputs; ``labels`` become columns of the written manifest."""
+    log = log or StageLog()
     run = LineRun(call_lines, service_answers, params)
 
-    log.event("QA Agent", "stage_start", "qa")
-    flagged = run.flags.withColumn("Month", ln.month_of(F.col("call_date")))
-    flagged.write.mode("errorifexists").parquet(f"{out_dir}/flagged")
-    flagged = spark.read.parquet(f"{out_dir}/flagged")
-    clean = flagged.where(F.col("qa_status") != "QUARANTINED")
-    quarantined = flagged.where(F.col("qa_status") == "QUARANTINED")
-    clean.write.mode("errorifexists").parquet(f"{out_dir}/lines")
-    quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    log.event("QA Agent", "stage_end", "qa", status="OK")
-
-    log.event("Aggregator Agent", "stage_start", "baseline")
-    lines_out = spark.read.parquet(f"{out_dir}/lines")
-    bl.baseline_monthly(lines_out).write.mode("errorifexists").partitionBy("Month").parquet(
-        f"{out_dir}/baseline")
-    baseline = spark.read.schema(BASELINE).parquet(f"{out_dir}/baseline").select(*BASELINE_COLUMNS)
-    log.event("Aggregator Agent", "stage_end", "baseline", status="OK")
+    with log.stage("QA Agent", "qa") as stage:
+        flagged = run.flags.withColumn("Month", ln.month_of(F.col("call_date")))
+        flagged.write.mode("errorifexists").parquet(f"{out_dir}/flagged")
+        flagged = spark.read.parquet(f"{out_dir}/flagged")
+        clean = flagged.where(F.col("qa_status") != "QUARANTINED")
+        quarantined = flagged.where(F.col("qa_status") == "QUARANTINED")
+        clean.write.mode("errorifexists").parquet(f"{out_dir}/lines")
+        quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+        lines_out = spark.read.parquet(f"{out_dir}/lines")
+        stage["records"] = lines_out.count()
+
+    with log.stage("Aggregator Agent", "baseline") as stage:
+        bl.baseline_monthly(lines_out).write.mode("errorifexists").partitionBy("Month").parquet(
+            f"{out_dir}/baseline")
+        baseline = spark.read.schema(BASELINE).parquet(f"{out_dir}/baseline").select(*BASELINE_COLUMNS)
+        stage["records"] = baseline.count()
 
     man = manifest(run.standardized, lines_out)
-    man.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/manifest")
-
-    log.event("Validation", "stage_start", "validation")
-    checks = validation_checks(baseline, lines_out)
-    checks.write.mode("errorifexists").parquet(f"{out_dir}/validation")
-    checks = spark.read.parquet(f"{out_dir}/validation")
-    failed = checks.where(~F.col("passed")).count()
-    log.event("Validation", "stage_end", "validation", status="FAILED" if failed else "PASS")
-    log.frame(spark).write.mode("append").parquet(f"{out_dir}/run_events")
+    man.withColumns({name: F.lit(value) for name, value in (labels or {}).items()}).coalesce(1).write.mode(
+        "errorifexists").json(f"{out_dir}/manifest")
+
+    with log.stage("Validation", "validation") as stage:
+        validation_checks(baseline, lines_out).write.mode("errorifexists").parquet(f"{out_dir}/validation")
+        checks = spark.read.parquet(f"{out_dir}/validation")
+        failed = checks.where(~F.col("passed")).count()
+        stage["status"] = "FAILED" if failed else "PASS"
+    log.write(spark, f"{out_dir}/run_events")
     if failed:
         raise ValidationFailed(f"{failed} validation check(s) failed; see {out_dir}/validation")
-    return RunOutputs(out_dir, run_id, baseline, lines_out, spark.read.parquet(f"{out_dir}/quarantine"),
+    return RunOutputs(out_dir, log.run_id, baseline, lines_out, spark.read.parquet(f"{out_dir}/quarantine"),
                       man, checks)
 
 

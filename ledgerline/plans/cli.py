@@ -4,7 +4,9 @@
 
 Outputs go to ``ROOT/<client>/<UTC run time>/``: ``lines_run/`` for the
 extracted call lines and ``files_run/`` for the raw vendor files, each with
-lines, quarantine, baseline by Month, manifest, validation and run events.
+lines, quarantine, baseline by Month, manifest, validation and run events,
+and the report tables of the files. ``ROOT/<client>/mappings/`` keeps the
+column mappings that later runs start from.
 """
 
 from __future__ import annotations
@@ -15,25 +17,36 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.baseline_job import run_baseline_from_lines
-from ledgerline.plans.file_run import billing_run_from_files, run_files
+from ledgerline.plans.file_billing import run_files
+from ledgerline.plans.file_run import MappingRun, save_mappings
+from ledgerline.operators.learning import REGISTRY_COLUMNS, registry_current
+from ledgerline.schemas import MAPPING_REGISTRY
 from ledgerline.session import build_session, work_dir
 from ledgerline.sources.files import read_csv_folder
+from ledgerline.sources.state import read_latest
 from ledgerline.sources.tables import Tables
 
 
 def run_client(spark: SparkSession, tables_dir: str, client: str, out_root: str,
                files_dir: str | None = None) -> tuple[str, DataFrame]:
-    """Run the client's job; ``files_dir`` (a folder of CSV uploads) replaces the sheet-lines table."""
+    """Run the client's job; ``files_dir`` (a folder of CSV uploads) replaces the sheet-lines table.
+
+    Column mappings that earlier runs of the client saved count beside those
+    of the registry table, and this run saves its own for the next one.
+    """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     run_dir = f"{out_root.rstrip('/')}/{client}/{stamp}"
     t = Tables(spark, tables_dir)
-    outputs = run_baseline_from_lines(spark, t.call_lines, t.service_answers, f"{run_dir}/lines_run")
+    labels = {"client": client, "run_time": stamp}
+    outputs = run_baseline_from_lines(spark, t.call_lines, t.service_answers, f"{run_dir}/lines_run", labels=labels)
     outputs.baseline.write.option("header", True).csv(f"{run_dir}/lines_run/baseline_csv")
-    if files_dir:
-        sheet_lines = read_csv_folder(spark, files_dir)
-        run_files(spark, sheet_lines, t.mapping_registry, t.service_answers, f"{run_dir}/files_run")
-    else:
-        billing_run_from_files(spark, tables_dir, f"{run_dir}/files_run")
+    state = f"{out_root.rstrip('/')}/{client}/mappings"
+    saved = read_latest(spark, f"{state}/registry", MAPPING_REGISTRY)
+    registry = registry_current(t.mapping_registry.select(*REGISTRY_COLUMNS).unionByName(saved.select(*REGISTRY_COLUMNS)))
+    mapping = MappingRun.from_tables(spark, tables_dir, current_registry=registry,
+                                     sheet_lines=read_csv_folder(spark, files_dir) if files_dir else None)
+    run_files(mapping, t.service_answers, f"{run_dir}/files_run", labels)
+    save_mappings(mapping, state)
     return run_dir, outputs.baseline
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import vendor_key as vendor_key_of
 
 from ledgerline.operators import intake as it
+from ledgerline.operators import learning as lg
 from ledgerline.operators import mapping as mp
 from ledgerline.operators import profiles as pr
-from ledgerline.operators.learning import registry_current
-from ledgerline.session import materialize
+from ledgerline.operators import proposals as pp
+from ledgerline.operators.learning import REGISTRY_COLUMNS, registry_current
+from ledgerline.session import materialize, new_output_dir
+from ledgerline.sources.state import write_version
 from ledgerline.sources.tables import Tables
 
 
@@ -46,7 +49,7 @@ class FileRun:
 
     @cached_property
     def mappings(self) -> DataFrame:
-        return materialize(mp.mapping_by_sheet(self.headers))
+        return materialize(mp.mapping_by_sheet(self.headers, mp.keyword_mapping(self.headers)))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "FileRun":
@@ -154,7 +157,6 @@ def vendor_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vendor_hints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerline.operators import learning as lg
     run = _run(spark, tables_dir)
     patterns = lg.vendor_patterns(lg.correction_diff(Tables(spark, tables_dir).mapping_corrections))
     return mp.vendor_hints(run.headers, patterns)
@@ -165,59 +167,20 @@ def intake_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return it.intake_errors(run.lines, run.selected)
 
 
-def effective_mappings(run: FileRun, registry: DataFrame) -> DataFrame:
-    """Mapping per sheet: a valid learned registry entry, else the keyword rules."""
-    learned = mp.registry_lookup(run.headers, mp.columns_signature(run.headers),
-                                 registry_current(registry)).select(*it.SHEET, F.col("mapping").alias("_learned"))
-    return (run.mappings.join(learned, it.SHEET, "left")
-            .select(*it.SHEET, F.coalesce("_learned", "mapping").alias("mapping")))
+class ColumnMapping:
+    """Mapping of the selected sheets from what is known inside.
 
-
-def billing_run_from_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole run from raw vendor files; returns the written monthly baseline.
-
-    Intake and mapping turn sheet lines into canonical lines, which then go
-    through the same written run as extracted lines (service class, cost,
-    QA with duplicates and quarantine, baseline, manifest, validation).
-    """
-    from ledgerline.session import new_output_dir
-    t = Tables(spark, tables_dir)
-    return run_files(spark, t.sheet_lines, t.mapping_registry, t.service_answers,
-                     out_dir or new_output_dir(spark, "file-run"))
-
-
-def run_files(spark: SparkSession, sheet_lines: DataFrame, registry: DataFrame,
-              service_answers: DataFrame, out_dir: str) -> DataFrame:
-    """Intake, mapping and the written line run for raw sheet lines.
-
-    Besides the line-run outputs, writes the audit logs: ``audit/intake``
-    (file compatibility report), ``audit/schema`` (mapping audit per sheet)
-    and ``audit/standardize`` (lines read, extracted and dropped per sheet).
-    Sheets below the mapping gate are skipped.
+    Learned vendor hints come first, then the keyword rules, then column
+    types; fields that the data contradict are dropped.
     """
-    from ledgerline.plans.baseline_job import run_baseline_from_lines
-    from ledgerline.plans.run_report import sheet_lineage
-    mapping = MappingRun(FileRun(sheet_lines), registry)
-    run = mapping.run
-    loaded = mapping.gate.where(F.col("decision") == "load").select(*it.SHEET)
-    final = mapping.final.join(loaded, it.SHEET)
-    it.intake_report(run.profile, run.selected).write.json(f"{out_dir}/audit/intake")
-    pr.schema_audit(mapping.gate, mapping.final, mapping.sources).write.json(f"{out_dir}/audit/schema")
-    sheet_lineage(mapping).write.json(f"{out_dir}/audit/standardize")
-    lines = mp.canonical_lines(mp.standardize_sheets(run.rows, final, with_call_ref=True))
-    return run_baseline_from_lines(spark, lines, service_answers, out_dir).baseline
-
-
-class MappingRun:
-    """Column profiles and the full mapping decision of the selected sheets.
 
-    Precedence per sheet: a valid learned registry entry, else the keyword
-    rules completed by type fill and cut by the data-driven checks.
-    """
-
-    def __init__(self, run: FileRun, registry: DataFrame):
+    def __init__(self, run: FileRun, corrections: DataFrame):
         self.run = run
-        self.registry = registry
+        self.hints = mp.vendor_hints(run.headers, lg.vendor_patterns(lg.correction_diff(corrections)))
+
+    @cached_property
+    def named(self) -> DataFrame:
+        return materialize(mp.named_columns(self.run.headers, self.hints))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -227,41 +190,73 @@ class MappingRun:
     def types(self) -> DataFrame:
         return pr.column_type(self.profiles)
 
+    @cached_property
+    def _by_name(self) -> DataFrame:
+        return mp.mapping_by_sheet(self.run.headers, self.named)
+
     @cached_property
     def fills(self) -> DataFrame:
-        return materialize(pr.type_fill(self.run.mappings, self.types, self.run.headers))
+        return materialize(pr.type_fill(self._by_name, self.types, self.run.headers))
 
     @cached_property
     def filled(self) -> DataFrame:
-        return materialize(pr.filled_mappings(self.run.mappings, self.fills))
+        return materialize(pr.filled_mappings(self._by_name, self.fills))
 
     @cached_property
-    def ratios(self) -> DataFrame:
-        return materialize(pr.column_ratios(self.run.rows))
+    def pruned(self) -> DataFrame:
+        return materialize(pr.mapping_prune(self.filled, self.types, pr.column_ratios(self.run.rows)))
 
     @cached_property
-    def pruned(self) -> DataFrame:
-        return materialize(pr.mapping_prune(self.filled, self.types, self.ratios))
+    def mappings(self) -> DataFrame:
+        return pr.pruned_mappings(self.filled, self.pruned)
 
     @cached_property
-    def signatures(self) -> DataFrame:
-        return mp.columns_signature(self.run.headers)
+    def sheets(self) -> DataFrame:
+        """Registry key and header texts per sheet."""
+        return mp.registry_keys(self.run.headers, mp.columns_signature(self.run.headers))
+
+
+class MappingRun:
+    """The mapping each selected sheet is read with, and whether it is good enough.
+
+    Precedence per sheet: an accepted outside proposal, a valid registry
+    entry, else the internal mapping without the fields that an outside
+    check rejects.
+    """
+
+    def __init__(self, columns: ColumnMapping, current_registry: DataFrame, proposals: DataFrame,
+                 verdicts: DataFrame):
+        self.columns = columns
+        self.run = columns.run
+        self.registry = current_registry
+        self.proposals = proposals
+        self.verdicts = verdicts
 
     @cached_property
     def _chosen(self) -> DataFrame:
-        heuristic = pr.pruned_mappings(self.filled, self.pruned)
-        lookup = mp.registry_lookup(self.run.headers, self.signatures, registry_current(self.registry))
-        learned = lookup.select(*it.SHEET, F.col("mapping").alias("_learned"))
-        return materialize(heuristic.join(learned, it.SHEET, "left"))
+        sheets = self.columns.sheets
+        proposed = pp.proposal_merge(sheets, self.proposals).where("accepted").select(
+            *it.SHEET, F.col("mapping").alias("_proposed"))
+        origin = self.registry.select("registry_key", F.col("source").alias("_origin"))
+        learned = (mp.registry_lookup(self.run.headers, mp.columns_signature(self.run.headers), self.registry)
+                   .where("valid").join(origin, "registry_key")
+                   .select(*it.SHEET, F.col("mapping").alias("_learned"), "_origin"))
+        internal = self.columns.mappings
+        checked = pp.without_rejected(internal, pp.proposal_verdict(internal, sheets, self.verdicts))
+        return materialize(checked.join(proposed, it.SHEET, "left").join(learned, it.SHEET, "left").select(
+            *it.SHEET, F.coalesce("_proposed", "_learned", "mapping").alias("mapping"),
+            F.when(F.col("_proposed").isNotNull(), "ai").when(F.col("_learned").isNotNull(), "registry")
+            .otherwise("heuristic").alias("source"),
+            F.when(F.col("_proposed").isNull(), F.col("_origin")).alias("origin")))
 
     @cached_property
     def final(self) -> DataFrame:
-        return self._chosen.select(*it.SHEET, F.coalesce("_learned", "mapping").alias("mapping"))
+        return self._chosen.select(*it.SHEET, "mapping")
 
     @cached_property
     def sources(self) -> DataFrame:
-        return self._chosen.select(*it.SHEET, F.when(F.col("_learned").isNotNull(), "registry")
-                                   .otherwise("heuristic").alias("source"))
+        """Where each mapping comes from; ``origin`` is the source that a registry entry was saved with."""
+        return self._chosen.select(*it.SHEET, "source", "origin")
 
     @cached_property
     def cross(self) -> DataFrame:
@@ -269,33 +264,59 @@ class MappingRun:
 
     @cached_property
     def gate(self) -> DataFrame:
-        data = materialize(mp.data_confidence(self.run.rows, self.final))
-        return pr.mapping_gate(mp.field_confidence(self.final), data, self.cross)
+        data = mp.data_confidence(self.run.rows, self.final)
+        return materialize(pr.mapping_gate(mp.field_confidence(self.final), data, self.cross))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Canonical lines of the sheets that pass the gate."""
+        loaded = self.gate.where(F.col("decision") == "load").select(*it.SHEET)
+        return mp.canonical_lines(mp.standardize_sheets(
+            self.run.rows, self.final.join(loaded, it.SHEET), with_call_ref=True))
+
+    def with_registry(self, current_registry: DataFrame) -> "MappingRun":
+        """The same run with another mapping registry."""
+        return MappingRun(self.columns, current_registry, self.proposals, self.verdicts)
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str) -> "MappingRun":
+    def from_tables(cls, spark: SparkSession, tables_dir: str, sheet_lines: DataFrame | None = None,
+                    current_registry: DataFrame | None = None) -> "MappingRun":
+        """The run over the uploaded files; lines and registry can be given in place of the tables."""
         t = Tables(spark, tables_dir)
-        return cls(FileRun(t.sheet_lines), t.mapping_registry)
+        columns = ColumnMapping(FileRun(t.sheet_lines if sheet_lines is None else sheet_lines),
+                                t.mapping_corrections)
+        registry = registry_current(t.mapping_registry) if current_registry is None else current_registry
+        return cls(columns, registry, t.mapping_proposals, t.mapping_verdicts)
+
+
+def column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped columns of every selected sheet from hints, keywords and column types."""
+    t = Tables(spark, tables_dir)
+    columns = ColumnMapping(FileRun(t.sheet_lines), t.mapping_corrections)
+    kept = columns.pruned.where("kept").select(*it.SHEET, "field", "column")
+    how = columns.named.select(*it.SHEET, "field", "how")
+    return kept.join(how, [*it.SHEET, "field"], "left").select(
+        *it.SHEET, "field", "column", F.coalesce("how", F.lit("type")).alias("how"))
 
 
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pr.profile_numeric(MappingRun.from_tables(spark, tables_dir).profiles)
+    return pr.profile_numeric(MappingRun.from_tables(spark, tables_dir).columns.profiles)
 
 
 def profile_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pr.profile_language(MappingRun.from_tables(spark, tables_dir).profiles)
+    return pr.profile_language(MappingRun.from_tables(spark, tables_dir).columns.profiles)
 
 
 def column_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MappingRun.from_tables(spark, tables_dir).types
+    return MappingRun.from_tables(spark, tables_dir).columns.types
 
 
 def type_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MappingRun.from_tables(spark, tables_dir).fills
+    return MappingRun.from_tables(spark, tables_dir).columns.fills
 
 
 def mapping_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MappingRun.from_tables(spark, tables_dir).pruned
+    return MappingRun.from_tables(spark, tables_dir).columns.pruned
 
 
 def cross_field(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,35 +334,37 @@ def schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_save(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Save confident final mappings to a new registry version; queue the rest."""
-    from ledgerline.operators.learning import REGISTRY_COLUMNS
-    from ledgerline.session import new_output_dir
-    from ledgerline.sources.state import write_version
-    t = Tables(spark, tables_dir)
-    m = MappingRun(FileRun(t.sheet_lines), t.mapping_registry)
-    decisions = pr.registry_decisions(m.gate, m.final, m.run.headers, m.signatures).cache()
-    root = state_root or new_output_dir(spark, "mapping-registry")
+    return save_mappings(MappingRun.from_tables(spark, tables_dir),
+                         state_root or new_output_dir(spark, "mapping-registry"))
+
+
+def save_mappings(mapping: MappingRun, root: str) -> DataFrame:
+    """Write the run's confident mappings into a new version of the registry below ``root``.
+
+    A mapping that came from the registry keeps the source it was saved
+    with. Mappings below the thresholds go to the review queue. Returns the
+    decision per sheet.
+    """
+    signatures = mp.columns_signature(mapping.run.headers)
+    decisions = materialize(
+        pr.registry_decisions(mapping.gate, mapping.final, mapping.run.headers, signatures)
+        .join(mapping.sources, it.SHEET)
+        .withColumn("source", F.coalesce("origin", "source")).drop("origin"))
     saved = decisions.where(F.col("action") == "saved").select(
-        "registry_key", "vendor", "columns_signature", "columns", "mapping", "field_confidence",
-        "data_confidence", F.lit("heuristic").alias("source"), F.current_timestamp().alias("saved_at"))
-    current = registry_current(t.mapping_registry).select(*REGISTRY_COLUMNS)
-    write_version(registry_current(current.unionByName(saved)).drop("versions"), f"{root}/registry")
+        *[c for c in REGISTRY_COLUMNS if c != "saved_at"], F.current_timestamp().alias("saved_at"))
+    history = mapping.registry.select(*REGISTRY_COLUMNS).unionByName(saved)
+    write_version(registry_current(history).drop("versions"), f"{root}/registry")
     write_version(decisions.where(F.col("action") == "queued"), f"{root}/queue")
     return decisions
 
 
 def proposal_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model proposals from the registry merged into the selected sheets."""
-    from ledgerline.operators import proposals as pp
-    t = Tables(spark, tables_dir)
-    run = FileRun(t.sheet_lines)
-    return pp.proposal_merge(run.headers, mp.columns_signature(run.headers),
-                             pp.latest_model_proposals(t.mapping_registry))
+    """Outside proposals merged into the selected sheets."""
+    mapping = MappingRun.from_tables(spark, tables_dir)
+    return pp.proposal_merge(mapping.columns.sheets, mapping.proposals)
 
 
 def proposal_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyword mappings checked against the model's verdict per field."""
-    from ledgerline.operators import proposals as pp
-    t = Tables(spark, tables_dir)
-    run = FileRun(t.sheet_lines)
-    return pp.proposal_verdict(run.mappings, run.headers, mp.columns_signature(run.headers),
-                               pp.latest_model_proposals(t.mapping_registry))
+    """The internal mappings against outside checks of their fields."""
+    mapping = MappingRun.from_tables(spark, tables_dir)
+    return pp.proposal_verdict(mapping.columns.mappings, mapping.columns.sheets, mapping.verdicts)

@@ -325,5 +325,11 @@ def rate_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.rate_compliance(rt.rate_lookup(run.clean, card, keep=("vendor", "modality", "charge")))
 
 
+def unknown_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages of clean lines that the known-language list lacks."""
+    from ledgerline.operators import languages
+    return languages.unknown_languages(_run(spark, tables_dir).clean)
+
+
 def vendor_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.vendor_rate_trend(_run(spark, tables_dir).baseline)

@@ -11,7 +11,7 @@ from ledgerline.operators import reconcile as rc
 from ledgerline.operators import scenarios as sc
 from ledgerline.operators import stages as st
 from ledgerline.operators.mapping import standardize_sheets
-from ledgerline.plans.file_run import FileRun, MappingRun
+from ledgerline.plans.file_run import MappingRun
 from ledgerline.plans.line_run import LineRun
 from ledgerline.sources.tables import Tables
 
@@ -20,8 +20,8 @@ def run_counts(spark: SparkSession, tables_dir: str) -> dict[str, Column]:
     """Scalar counts of one run, each a scalar subquery column."""
     t = Tables(spark, tables_dir)
     lines = LineRun(t.call_lines, t.service_answers)
-    files = FileRun(t.sheet_lines)
-    mapping = MappingRun(files, t.mapping_registry)
+    mapping = MappingRun.from_tables(spark, tables_dir)
+    files = mapping.run
     flags = lines.flags
     comparison = rc.vendor_comparison(lines.clean, rc.billed_totals(
         rc.invoice_candidates(t.sheet_lines)))
@@ -78,8 +78,7 @@ def client_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and sheet: cost column, confidence, lines read, extracted, dropped."""
-    t = Tables(spark, tables_dir)
-    return sheet_lineage(MappingRun(FileRun(t.sheet_lines), t.mapping_registry))
+    return sheet_lineage(MappingRun.from_tables(spark, tables_dir))
 
 
 def sheet_lineage(mapping: MappingRun) -> DataFrame:

@@ -54,6 +54,15 @@ MAPPING_CORRECTIONS = _struct(
     ("field", S), ("original_column", S), ("corrected_column", S), ("source", S),
 )
 
+MAPPING_PROPOSALS = _struct(
+    ("proposal_id", L), ("proposed_at", TS), ("registry_key", S), ("field", S), ("column_name", S),
+    ("confidence", D),
+)
+
+MAPPING_VERDICTS = _struct(
+    ("verdict_id", L), ("answered_at", TS), ("registry_key", S), ("field", S), ("ok", B), ("confidence", D),
+)
+
 SERVICE_ANSWERS = _struct(("service_key", S), ("answer", S), ("answered_at", TS))
 
 TABLE_SCHEMAS = {
@@ -64,6 +73,8 @@ TABLE_SCHEMAS = {
     "mapping_registry": MAPPING_REGISTRY,
     "mapping_queue": MAPPING_QUEUE,
     "mapping_corrections": MAPPING_CORRECTIONS,
+    "mapping_proposals": MAPPING_PROPOSALS,
+    "mapping_verdicts": MAPPING_VERDICTS,
     "service_answers": SERVICE_ANSWERS,
 }
 

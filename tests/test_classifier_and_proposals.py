@@ -51,28 +51,37 @@ def test_classifier_on_made_up_wordings(spark):
 def test_proposals_match_brute_force(spark, dataset):
     t = Tables(spark, table_dir(dataset))
     run = FileRun(t.sheet_lines)
-    sigs = mp.columns_signature(run.headers)
-    props = pp.latest_model_proposals(t.mapping_registry)
-    merged = {(r.file_path, r.sheet): r for r in pp.proposal_merge(run.headers, sigs, props).collect()}
-    keyed = run.headers.join(sigs, ["file_path", "sheet"]).select(
-        "file_path", "sheet", F.transform("headers", lambda s: s["h"]).alias("texts"),
-        F.concat_ws("::", vendor_key(F.col("file_path")), F.col("signature")).alias("key")).collect()
-    by_key = {r.registry_key: r for r in props.collect()}
-    for row in keyed:
-        prop = by_key.get(row.key)
-        if prop is None:
+    sheets = mp.registry_keys(run.headers, mp.columns_signature(run.headers))
+    merged = {(r.file_path, r.sheet): r for r in pp.proposal_merge(sheets, t.mapping_proposals).collect()}
+    newest = {}
+    for r in sorted(t.mapping_proposals.collect(), key=lambda r: (r.proposed_at, r.proposal_id)):
+        time, fields = newest.get(r.registry_key, (None, {}))
+        newest[r.registry_key] = (r.proposed_at, (fields if time == r.proposed_at else {}) | {r.field: r})
+    for row in sheets.collect():
+        if row.registry_key not in newest:
             assert (row.file_path, row.sheet) not in merged
             continue
-        kept = {}
-        for field, column in prop.proposed.items():
-            raw = (prop.confidences or {}).get(field)
-            try:
-                conf = float(raw) if raw is not None else 0.8
-            except ValueError:
-                conf = 0.8
-            if field in FIELDS and column in row.texts and conf >= 0.5:
-                kept[field] = column
+        kept = {field: r.column_name for field, r in newest[row.registry_key][1].items()
+                if field in FIELDS and r.column_name in row._texts
+                and (0.8 if r.confidence is None else r.confidence) >= 0.5}
         got = merged[(row.file_path, row.sheet)]
         assert got.kept_fields == len(kept)
         assert got.accepted == (len(kept) >= 3)
         assert (got.mapping or None) == (kept if len(kept) >= 3 else None)
+
+
+def test_confident_rejections_drop_fields(spark):
+    # Made-up checks: one field rejected for sure, one in doubt; another sheet rejected as a whole.
+    mappings = spark.createDataFrame(
+        [("a.csv", "csv", {"date": "D", "minutes": "M", "rate": "R"}), ("b.csv", "csv", {"date": "D"}),
+         ("c.csv", "csv", {"date": "D"})], "file_path string, sheet string, mapping map<string,string>")
+    sheets = mappings.selectExpr("file_path", "sheet", "file_path AS registry_key")
+    verdicts = spark.createDataFrame(
+        [(1, "2024-01-01", "a.csv", "date", False, 0.9), (2, "2024-01-02", "a.csv", "date", True, 0.9),
+         (3, "2024-01-02", "a.csv", "minutes", False, 0.5), (4, "2024-01-02", "a.csv", "rate", False, 0.4),
+         (5, "2024-01-02", "a.csv", "overall", None, None), (6, "2024-01-02", "b.csv", "overall", False, None),
+         (7, "2024-01-02", "b.csv", "date", True, 0.7)],
+        "verdict_id long, answered_at string, registry_key string, field string, ok boolean, confidence double")
+    verdict = pp.proposal_verdict(mappings, sheets, verdicts)
+    left = {r.file_path: r.mapping for r in pp.without_rejected(mappings, verdict).collect()}
+    assert left == {"a.csv": {"date": "D", "rate": "R"}, "b.csv": {}, "c.csv": {"date": "D"}}
