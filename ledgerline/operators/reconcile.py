@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.functions.numbers import exact_sum
 from ledgerline.functions.parsing import to_number
@@ -65,13 +66,22 @@ def billed_totals(candidates: DataFrame) -> DataFrame:
 
     Labels are visited in (file, sheet, position) order; for each, the
     first candidate above the best so far (or any candidate on a summary
-    sheet) becomes the best. This is an ordered fold, evaluated with
-    ``aggregate`` over the vendor's labels; labels are few per invoice
-    file, so a vendor's list stays small.
+    sheet) becomes the best. So labels before a vendor's last summary label
+    do not matter, and after it the best is never below the first amount of
+    any label passed. Labels that cannot raise it by that bound, taken per
+    file, are left out; the few others are folded in order.
     """
-    per_label = candidates.groupBy("vendor_key", *SHEET, "label_pos", "summary_sheet").agg(
-        F.array_sort(F.collect_list(F.struct("cell_offset", "amount"))).alias("cands"))
-    per_vendor = per_label.groupBy("vendor_key").agg(F.array_sort(F.collect_list(
+    place = F.struct("file_path", "sheet", "label_pos")
+    labels = candidates.groupBy("vendor_key", *SHEET, "label_pos", "summary_sheet").agg(
+        F.array_sort(F.collect_list(F.struct("cell_offset", "amount"))).alias("cands"),
+        F.max("amount").alias("_largest"))
+    last = labels.where("summary_sheet").groupBy("vendor_key").agg(F.max(place).alias("_last"))
+    after = labels.join(last, "vendor_key", "left").where(F.col("_last").isNull() | (place >= F.col("_last")))
+    files = after.groupBy("vendor_key", "file_path").agg(F.max(F.col("cands")[0]["amount"]).alias("_first"))
+    earlier = Window.partitionBy("vendor_key").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = files.select("vendor_key", "file_path", F.coalesce(F.max("_first").over(earlier), F.lit(0.0)).alias("_bound"))
+    raising = after.join(bounds, ["vendor_key", "file_path"]).where("summary_sheet or _largest > _bound")
+    per_vendor = raising.groupBy("vendor_key").agg(F.array_sort(F.collect_list(
         F.struct("file_path", "sheet", "label_pos", "summary_sheet", "cands"))).alias("labels"))
     start = F.struct(F.lit(0.0).alias("best"), F.lit(False).alias("set"))
 

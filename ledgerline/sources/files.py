@@ -1,59 +1,52 @@
 """Read a folder of uploaded CSV files into the sheet-lines shape.
 
-Each text line of a ``.csv`` file becomes one row ``(file_path, sheet='csv',
-line_no, cells)``. Large files are read in parallel splits; the line
-number of a row is the number of lines in the file's earlier splits plus
-its position inside its own split (``_metadata.file_block_start`` orders
-the splits and ``monotonically_increasing_id`` orders lines within one),
-so no task ever needs a whole file.
-
-Cells are split on commas outside double quotes; quotes are removed and
-doubled quotes unescaped; an empty cell is null. A quoted field that
-contains a line break is not supported (it is read as two lines).
+Each record of a ``.csv`` file becomes one row ``(file_path, sheet='csv',
+line_no, cells)``. Quoted cells may hold line breaks, so a file is read as
+one stream by one task; different files are read in parallel. An empty
+cell is null, and blank lines are not counted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-#: A comma outside double quotes.
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+from ledgerline.operators.intake import line_index
 
 
-def csv_cells(line):
-    parts = F.split(F.regexp_replace(line, "\r$", ""), CSV_SPLIT)
+def _decoded_path(uri):
+    """File URI with percent-escapes decoded ('+' stays a plus sign)."""
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
-    def unquote(x):
-        inner = F.when(x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
-                       F.regexp_replace(F.substring(x, 2, F.length(x) - 2), '""', '"')).otherwise(x)
-        return F.when(x == "", F.lit(None)).otherwise(inner)
 
-    return F.transform(parts, unquote)
+def _records(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """Records as ``width`` text columns; ``_record`` has the text of those with another number of cells."""
+    schema = ", ".join([*[f"c{i} string" for i in range(width)], "_record string"])
+    return (spark.read.schema(schema).option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.[cC][sS][vV]").option("multiLine", True).option("escape", '"')
+            .option("columnNameOfCorruptRecord", "_record").csv(folder))
 
 
-def _decoded_path(uri):
-    """File URI with percent-escapes decoded ('+' stays a plus sign)."""
-    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+def _record_cells():
+    """Number of cells of a record's text: its commas outside quotes and one."""
+    return F.length(F.regexp_replace(F.regexp_replace("_record", '"[^"]*"', ""), "[^,]", "")) + 1
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheet lines of every ``.csv`` file below ``folder`` (any case of the extension)."""
-    raw = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]")
-           .text(folder)
-           .select("value", _decoded_path(F.col("_metadata.file_path")).alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_seq")))
-    per_block = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.coalesce(F.sum("_n").over(Window.partitionBy("file_path").orderBy("_block")
-                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = per_block.select("file_path", "_block", before.alias("_before"))
-    inner = F.row_number().over(Window.partitionBy("file_path", "_block").orderBy("_seq"))
-    lines = raw.join(offsets, ["file_path", "_block"]).withColumn(
-        "line_no", (F.col("_before") + inner - 1).cast("int"))
-    return lines.select("file_path", F.lit("csv").alias("sheet"), "line_no",
-                        csv_cells(F.col("value")).alias("cells"))
+    """Sheet lines of every ``.csv`` file below ``folder`` (any case of the extension).
+
+    A first pass finds the widest record, which sets the columns of the second.
+    """
+    # Spark gives a record's text only beside a parsed column.
+    widest, _ = _records(spark, folder, 1).agg(F.max(_record_cells()), F.count("c0")).head()
+    width = widest or 1
+    cells = F.array(*[F.when(F.col(f"c{i}") != "", F.col(f"c{i}")) for i in range(width)])
+    records = _records(spark, folder, width).select(
+        _decoded_path(F.col("_metadata.file_path")).alias("file_path"), F.lit("csv").alias("sheet"),
+        F.slice(cells, 1, F.coalesce(_record_cells(), F.lit(width))).alias("cells"),
+        F.monotonically_increasing_id().alias("_seq"))
+    return line_index(records, order="_seq").select(
+        "file_path", "sheet", F.col("idx").cast("int").alias("line_no"), "cells")
 
 
 def list_upload_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,17 @@ def test_csv_folder_round_trip(spark):
     assert got == want
 
 
+def test_quoted_line_breaks_and_long_notes_stay_in_their_cell(spark):
+    # Made-up notes for the test: line breaks, commas and thousands of quote characters.
+    folder = tempfile.mkdtemp(prefix="csv-notes-")
+    rows = [["Date", "Notes", "Amount", "", ""], ["2024-01-03", "first line\nsecond, line", "5"],
+            ["2024-01-04", 'say "x", ' * 3000, "6"], ["a\nb", "c\nd", "e", "f", "g", "h\ni", "j"], ["one"]]
+    with open(os.path.join(folder, "Notes-2024-01.csv"), "w", newline="") as fh:
+        csv.writer(fh).writerows(rows)
+    got = {r.line_no: r.cells for r in read_csv_folder(spark, folder).collect()}
+    assert got == {n: [c or None for c in row] for n, row in enumerate(rows)}
+
+
 def test_line_numbers_exact_across_splits(spark):
     folder = tempfile.mkdtemp(prefix="csv-split-")
     rows = [[f"2024-03-{i % 28 + 1:02d}", "Spanish", f"{i}.25"] for i in range(6000)]
