@@ -269,10 +269,13 @@ class MappingRun:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Canonical lines of the sheets that pass the gate."""
+        """Canonical lines of the sheets that pass the gate, written once for the many stages that read them."""
         loaded = self.gate.where(F.col("decision") == "load").select(*it.SHEET)
-        return mp.canonical_lines(mp.standardize_sheets(
+        lines = mp.canonical_lines(mp.standardize_sheets(
             self.run.rows, self.final.join(loaded, it.SHEET), with_call_ref=True))
+        path = new_output_dir(lines.sparkSession, "file-lines")
+        lines.write.parquet(path)
+        return lines.sparkSession.read.parquet(path)
 
     def with_registry(self, current_registry: DataFrame) -> "MappingRun":
         """The same run with another mapping registry."""
