@@ -7,7 +7,8 @@ equivalence class. A class that holds a tag and covers most pages of its host
 is nested into the host's template; its texts are fixed parts, not content.
 What remains are slots. Slots that hold links on most pages, and those whose
 tags or names say that they are menus, adverts, comments and the like, are
-left out; the others are the page's text.
+left out; the others are the page's text. Pages of a host with the same
+article count once, since what copies have in common is no template.
 
 A vector is represented by the combined hash of its entries, so that a host
 with any share of all pages is counted by partial sums. Only templates are
@@ -28,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.keyfilter import key_filter, split_rows
 from ledgerline.llm.texts import in_small_batches
 from ledgerline.session import new_output_dir
 
@@ -163,6 +165,36 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(text for block in blocks if (text := block.text()))
 
 
+def article_number(page: str) -> int:
+    """A number for the text of ``page`` without its menus."""
+    blocks = [block for block in parse(page)[1] if not block.aside]
+    blocks = [block for block in blocks if block.main] or blocks
+    texts = [(block.text(), block.link_words) for block in blocks]
+    return _number("article", *(text for text, links in texts if links <= LINK_SHARE * len(text.split())))
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """``host, page, html`` with one page of each article on a host.
+
+    Only pages that have copies are moved.
+    """
+    @F.arrow_udf("long")
+    def article(htmls: pa.Array) -> pa.Array:
+        return pa.array([article_number(html or "") for html in htmls.to_pylist()], pa.int64())
+
+    spark = pages.sparkSession
+    path = new_output_dir(spark, "articles")
+    pages.select("host", "page", article("html").alias("article")).write.parquet(path)
+    articles = spark.read.parquet(path)
+    kept = articles.groupBy("host", "article").agg(F.min("page").alias("page")).select("page", F.lit(True).alias("kept"))
+    copies = articles.groupBy("page").count().join(kept, "page", "left").where("count > 1 or kept is null").select(
+        "page", F.coalesce("kept", F.lit(False)).alias("kept"))
+    maybe, others = split_rows(pages.select("host", "page", "html"), "page", key_filter(copies, "page"))
+    looked_up = maybe.join(copies, "page", "left")
+    return others.unionByName(looked_up.where("kept is null").drop("kept")).unionByName(
+        looked_up.where("kept").drop("kept").dropDuplicates(["page"]))
+
+
 def page_tokens(pages: DataFrame) -> DataFrame:
     """``host, page, token, kind, uses, words, links`` of each page in ``pages`` (``host, page, html``).
 
@@ -204,7 +236,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     path = new_output_dir(spark, "templates")
-    page_tokens(pages).groupBy("host", "token", "kind").agg(
+    page_tokens(distinct_pages(pages)).groupBy("host", "token", "kind").agg(
         F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "uses")).alias("vector"),
         F.sum("words").alias("words"), F.sum("links").alias("links"),
     ).where(F.col("pages") >= LEAST_PAGES).write.parquet(os.path.join(path, "tokens"))
@@ -240,7 +272,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host = F.lower(F.regexp_extract(pages[url_col], r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = in_small_batches(pages).select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"),
                         F.when(host != "", F.xxhash64(host)).alias("host"))
-    sites = rows.where("host is not null").select("host", F.xxhash64("id", "url").alias("page"), "html")
+    sites = rows.where("host is not null").select("host", F.xxhash64("id", "url", "html").alias("page"), "html")
     templates = deduce_templates(sites)
     texts = rows.join(templates, "host", "left").select(
         "id", "url", _extracted(F.col("html"), F.col("template")).alias("text"))

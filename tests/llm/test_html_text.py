@@ -45,3 +45,19 @@ def test_templates_of_a_host_are_removed(spark):
         expected.append((page_id, url, text, len(text)))
     assert found == sorted(expected, key=str)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    article = "<article><h1>Long read</h1><p>First part.</p><p>Second part.</p></article>"
+    rows = [(n, f"http://copies.example/{n}", f"<body><div>Visit {n}</div>{article}</body>") for n in range(12)]
+    rows += [(50, "http://again.example/", f"<body>{article}</body>")] * 12
+    # Copies beside as many other pages, with a tag path that those lack.
+    rows += [(n, f"http://shop.example/{n}", shop_page(n)) for n in range(100, 115)]
+    rows += [(n, f"http://shop.example/{n}", f"<body>{article}</body>") for n in range(115, 135)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        if 100 <= row.page_id < 115:
+            assert row.text.startswith(f"Text of page {row.page_id}\n")
+        else:
+            assert row.text == "Long read\nFirst part.\nSecond part."
