@@ -4,7 +4,8 @@ Pages of a site are filled in from templates. The tokens of a template, tags
 at their place and fixed texts, show by their occurrence vectors: how often a
 token stands on each page of the host. Tokens with one vector form an
 equivalence class. A class that holds a tag and covers most pages of its host
-is nested into the host's template; its texts are fixed parts, not content.
+belongs to the host's template, a set of tokens without order or nesting; its
+texts are fixed parts, not content.
 What remains are slots. Slots that hold links on most pages, and those whose
 tags or names say that they are menus, adverts, comments and the like, are
 left out; the others are the page's text. Pages of a host with the same
