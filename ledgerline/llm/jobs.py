@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe, exact_dedup, html_text, mixing, passages, quality, sharding, simhash, token_files,
-                            warc)
+from ledgerline.llm import (alignment, bpe, exact_dedup, html_text, mixing, passages, quality, sharding, simhash,
+                            token_counts, token_files, warc, whitening)
 from ledgerline.sources.tables import table_path
 
 #: Weights of the sources in turn, by code point of their names.
@@ -22,12 +23,19 @@ MAX_BITS = 2
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 #: Closes each document in token files.
 END_ID = 2
 
 SHARDS = 16
 
+#: Tokens that fit into a training sequence.
+SEQUENCE_TOKENS = 1024
+
+#: Whitened components kept of each embedding.
+COMPONENTS = 8
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
@@ -37,6 +45,10 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "pages"))
 
 
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "embeddings"))
+
+
 def tokenizer_path(name: str) -> str:
     """A file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -92,3 +104,20 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     return html_text.extract_text(pages(spark, tables_dir))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document."""
+    return alignment.alignment_report(documents(spark, tables_dir), tokenizer_path(TOKENIZER_FILE),
+                                      tokenizer_path(PIECE_FILE))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first whitened components of each embedding."""
+    found = whitening.whiten(embeddings(spark, tables_dir), COMPONENTS)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for a training sequence."""
+    return token_counts.count_tokens(documents(spark, tables_dir), tokenizer_path(TOKENIZER_FILE), SEQUENCE_TOKENS)

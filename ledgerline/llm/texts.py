@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,3 +59,29 @@ def first_words(text: Column, number: Column) -> Column:
         return pa.array(found, pa.binary()).cast(pa.string())
 
     return cut(text, number)
+
+
+#: No token of a byte-level or word-piece vocabulary spans a visible character and the white space after it.
+_SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
+
+
+def safe_parts(text: str, size: int) -> list[str]:
+    """``text`` in parts of about ``size`` characters whose tokens add up to those of the whole.
+
+    A part ends before a blank or line break that follows a visible
+    character, so it is longer where there is none.
+    """
+    starts = [0]
+    while len(text) - starts[-1] > size and (cut := _SAFE_CUT.search(text, starts[-1] + size)):
+        starts.append(cut.start())
+    return [text[a:b] for a, b in zip(starts, [*starts[1:], None])]
+
+
+def even_batches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of neighbours of about the same total size, which passes ``limit`` by one element at most."""
+    if len(sizes):
+        ends = np.cumsum(sizes)
+        runs = max(1, -(-int(ends[-1]) // limit))
+        cuts = np.searchsorted(ends, ends[-1] * np.arange(1, runs) / runs, "left") + 1
+        bounds = np.unique([0, *cuts, len(sizes)])
+        yield from (slice(a, b) for a, b in zip(bounds.tolist(), bounds[1:].tolist()))
