@@ -34,9 +34,12 @@ STEPS = 1024
 
 #: Characters of a part of a long text, and bytes of the texts aligned at once.
 PART = 100_000
-BATCH = 1 << 20
+BATCH = 1 << 19
 
-#: Ends the texts that a piece vocabulary would otherwise start with a blank.
+#: Parts of texts whose ids of A are kept in memory; half of it goes to B and the merge.
+KNOWN_PARTS = 500_000
+
+#: Takes the blank that a piece model puts before each text.
 _BREAK = "\n"
 
 
@@ -93,7 +96,7 @@ class Aligner:
     """Aligns a byte-level BPE file (A) with a piece model (B) that puts a blank before each text."""
 
     def __init__(self, a_file: str, b_file: str):
-        self._a, self._b = load_encoder(a_file), SentencePieceProcessor(model_file=b_file)
+        self._a, self._b = load_encoder(a_file, KNOWN_PARTS), SentencePieceProcessor(model_file=b_file)
         self.a_tokens, self.b_tokens = byte_level_tokens(a_file), piece_tokens(self._b)
         self._a_sizes, self._b_sizes = (np.array([len(t) for t in tokens], np.int64)
                                         for tokens in (self.a_tokens, self.b_tokens))

@@ -30,7 +30,8 @@ TEXTS = 50
 
 
 class SubwordEncoder:
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, known_parts: int = KNOWN_PARTS):
+        self._limit = known_parts
         self._library = Tokenizer.from_file(tokenizer_file)
         self._library.encode_special_tokens = True  # their strings are ordinary text
         self.vocabulary = size = self._library.get_vocab_size()
@@ -81,7 +82,7 @@ class SubwordEncoder:
             words = split.flatten().dictionary_encode()
             parts = words.dictionary.to_pylist()
             new = [part for part in parts if part not in self._known]
-            if len(self._known) + len(new) > KNOWN_PARTS:
+            if len(self._known) + len(new) > self._limit:
                 self._forget()
                 new = parts
             if new:
@@ -98,6 +99,6 @@ class SubwordEncoder:
 
 
 @lru_cache(maxsize=2)
-def load_encoder(tokenizer_file: str) -> SubwordEncoder:
+def load_encoder(tokenizer_file: str, known_parts: int = KNOWN_PARTS) -> SubwordEncoder:
     """One encoder per worker process, which keeps what it has learnt between tasks."""
-    return SubwordEncoder(tokenizer_file)
+    return SubwordEncoder(tokenizer_file, known_parts)
