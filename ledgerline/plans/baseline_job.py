@@ -1,35 +1,36 @@
 """The whole baseline run over extracted lines, with its written outputs.
 
 Stages: standardise, classify service, flag cost, remove duplicates,
-quality flags, quarantine, monthly baseline. The flagged survivors are
-written once and read back, so the quarantine table, the transaction
-table and the baseline never recompute the duplicate removal, and a lost
-executor only repeats work after that table. Outputs below ``out_dir``:
+quality flags, quarantine, monthly baseline. The classified records and the
+flagged survivors are each written once and read back, so that rate
+statistics, quarantine table, transaction table and baseline never recompute
+the stages before them, and a lost executor only repeats work after the last
+written table. Outputs below ``out_dir``:
 
+- ``classified/``   standardised records with their service class
 - ``lines/``        surviving lines with qa status and issues (not quarantined)
 - ``quarantine/``   quarantined lines with their issues
 - ``baseline/``     monthly baseline, partitioned by Month
 - ``manifest/``     one-row JSON manifest
 - ``validation/``   one row per check of written baseline against written lines
-- ``run_events/``   stage events appended for this run
+- ``run_events/``   the run's log: stages, findings, metrics and hand-overs, stored as they happen
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import exact_sum
+from ledgerline.functions.service import UNKNOWN
 from ledgerline.operators import baseline as bl
 from ledgerline.operators import lines as ln
 from ledgerline.plans.line_run import LineRun
-from ledgerline.schemas import BASELINE, BASELINE_COLUMNS, RUN_EVENTS
+from ledgerline.plans.stage_log import StageLog, observed, quality_findings
+from ledgerline.schemas import BASELINE, BASELINE_COLUMNS
 from ledgerline.session import new_output_dir
 from ledgerline.sources.tables import Tables
 
@@ -49,41 +50,6 @@ class RunOutputs:
     validation: DataFrame
 
 
-class StageLog:
-    """Events of one run, in the shape of the run log.
-
-    Event ids grow within the run and start at a random place, so that the
-    logs of many runs can be read together.
-    """
-
-    def __init__(self):
-        self.run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-        self._rows: list[dict] = []
-        self._next = (uuid.uuid4().int >> 86) << 20
-
-    def event(self, agent: str, kind: str, action: str, records: int | None = None,
-              status: str | None = None) -> None:
-        self._next += 1
-        details = {"status": status} if status else None
-        self._rows.append({
-            "event_id": self._next, "run_id": self.run_id, "ts": dt.datetime.now(dt.timezone.utc),
-            "agent": agent, "kind": kind, "action": action, "records": records, "details": details})
-
-    @contextmanager
-    def stage(self, agent: str, name: str) -> Iterator[dict]:
-        """Log start and end of a stage; the block may set its ``records`` and ``status``."""
-        self.event(agent, "stage_start", name)
-        result = {"records": None, "status": "OK"}
-        yield result
-        self.event(agent, "stage_end", name, **result)
-
-    def write(self, spark: SparkSession, path: str) -> None:
-        """Append the events logged since the last call."""
-        full = [{f.name: r.get(f.name) for f in RUN_EVENTS.fields} for r in self._rows]
-        spark.createDataFrame(full, RUN_EVENTS).write.mode("append").parquet(path)
-        self._rows = []
-
-
 def manifest(standardized: DataFrame, clean_lines: DataFrame) -> DataFrame:
     """One-row manifest of a run."""
     files = standardized.select(F.count_distinct("source_file")).scalar()
@@ -118,9 +84,35 @@ def validation_checks(baseline: DataFrame, clean_lines: DataFrame, tolerance: fl
 def run_baseline_from_lines(spark: SparkSession, call_lines: DataFrame, service_answers: DataFrame,
                             out_dir: str, params: ln.QAParams = ln.QAParams(), log: StageLog | None = None,
                             labels: dict[str, str] | None = None) -> RunOutputs:
-    """Run the line job and write its outputs; ``labels`` become columns of the written manifest."""
-    log = log or StageLog()
-    run = LineRun(call_lines, service_answers, params)
+    """Run the line job and write its outputs; ``labels`` become columns of the written manifest.
+
+    Every stage is logged below ``run_events``. With a ``log`` of their own,
+    callers have logged the standardisation of ``call_lines`` already.
+    The counts are taken while the stages write, without another pass.
+    """
+    with ExitStack() as stages:
+        # These stages are row by row and share one write.
+        standardize = None
+        if log is None:
+            log = StageLog(spark, f"{out_dir}/run_events")
+            standardize = stages.enter_context(log.stage("Standardizer Agent", "standardize"))
+        cost = stages.enter_context(log.stage("Rate Card Agent", "cost"))
+        modality = stages.enter_context(log.stage("Modality Agent", "modality"))
+        read, sums = Observation(), Observation()
+        run = LineRun(call_lines.observe(read, F.count(F.lit(1)).alias("lines")), service_answers, params)
+        unpaid = (F.col("minutes") > 0) & (F.col("charge") <= 0)
+        run.classified.observe(
+            sums, F.count(F.lit(1)).alias("records"), F.count_if(unpaid).alias("unpaid"),
+            F.count_if(F.col("modality") == UNKNOWN).alias("unknown"),
+            F.count_if(F.col("charge") > 0).alias("paid")).write.mode("errorifexists").parquet(f"{out_dir}/classified")
+        found = observed(sums)
+        if standardize:
+            standardize.count(observed(read)["lines"], found["records"])
+        cost.count(found["records"], found["records"], found["unpaid"])
+        modality.count(found["records"], found["records"], found["unknown"])
+        cost.notes += [f"{found['unpaid']} records with usage but no cost"] * bool(found["unpaid"])
+        modality.notes += [f"{found['unknown']} records of unknown class"] * bool(found["unknown"])
+    run = run.from_classified(spark.read.parquet(f"{out_dir}/classified"))
 
     with log.stage("QA Agent", "qa") as stage:
         flagged = run.flags.withColumn("Month", ln.month_of(F.col("call_date")))
@@ -128,16 +120,22 @@ def run_baseline_from_lines(spark: SparkSession, call_lines: DataFrame, service_
         flagged = spark.read.parquet(f"{out_dir}/flagged")
         clean = flagged.where(F.col("qa_status") != "QUARANTINED")
         quarantined = flagged.where(F.col("qa_status") == "QUARANTINED")
-        clean.write.mode("errorifexists").parquet(f"{out_dir}/lines")
-        quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+        kept, lost = Observation(), Observation()
+        totals = [F.count(F.lit(1)).alias("lines"), exact_sum("charge").alias("charge")]
+        clean.observe(kept, *totals).write.mode("errorifexists").parquet(f"{out_dir}/lines")
+        quarantined.observe(lost, *totals).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
         lines_out = spark.read.parquet(f"{out_dir}/lines")
-        stage["records"] = lines_out.count()
+        kept, lost = observed(kept), observed(lost)
+        stage.count(found["records"], kept["lines"], lost["lines"])
+        stage.notes += [f"{lost['lines']} lines quarantined"] * bool(lost["lines"])
+        log.findings("QA Agent", quality_findings(flagged))
+        log.metrics("QA Agent", clean_spend=kept["charge"], quarantined_spend=lost["charge"])
 
-    with log.stage("Aggregator Agent", "baseline") as stage:
+    with log.stage("Aggregator Agent", "aggregate") as stage:
         bl.baseline_monthly(lines_out).write.mode("errorifexists").partitionBy("Month").parquet(
             f"{out_dir}/baseline")
         baseline = spark.read.schema(BASELINE).parquet(f"{out_dir}/baseline").select(*BASELINE_COLUMNS)
-        stage["records"] = baseline.count()
+        stage.count(kept["lines"], baseline.count())
 
     man = manifest(run.standardized, lines_out)
     man.withColumns({name: F.lit(value) for name, value in (labels or {}).items()}).coalesce(1).write.mode(
@@ -147,10 +145,9 @@ def run_baseline_from_lines(spark: SparkSession, call_lines: DataFrame, service_
         validation_checks(baseline, lines_out).write.mode("errorifexists").parquet(f"{out_dir}/validation")
         checks = spark.read.parquet(f"{out_dir}/validation")
         failed = checks.where(~F.col("passed")).count()
-        stage["status"] = "FAILED" if failed else "PASS"
-    log.write(spark, f"{out_dir}/run_events")
-    if failed:
-        raise ValidationFailed(f"{failed} validation check(s) failed; see {out_dir}/validation")
+        stage.count(3, 3 - failed, failed)
+        if failed:
+            raise ValidationFailed(f"{failed} validation check(s) failed; see {out_dir}/validation")
     return RunOutputs(out_dir, log.run_id, baseline, lines_out, spark.read.parquet(f"{out_dir}/quarantine"),
                       man, checks)
 

@@ -16,10 +16,11 @@ from ledgerline.operators import uploads
 from ledgerline.operators import variance as pvm
 from ledgerline.operators.mapping import file_line_id
 from ledgerline.operators.restatement import rerun_changes
-from ledgerline.plans.baseline_job import RunOutputs, StageLog, run_baseline_from_lines
+from ledgerline.plans.baseline_job import RunOutputs, run_baseline_from_lines
 from ledgerline.plans.file_run import MappingRun
 from ledgerline.plans.line_run import LineRun
 from ledgerline.plans.run_report import sheet_lineage
+from ledgerline.plans.stage_log import StageLog, stage_counts
 from ledgerline.plans.state_run import store_reviewed_registry
 from ledgerline.session import materialize, new_output_dir
 from ledgerline.sources.tables import Tables
@@ -33,13 +34,16 @@ REPORT_KEYS = {
 }
 
 
-def report_tables(clean: DataFrame, baseline: DataFrame, sheet_lines: DataFrame) -> dict[str, DataFrame]:
-    """Reconciliation, variance, savings and report sections of one run.
+def compared_vendors(clean: DataFrame, sheet_lines: DataFrame) -> DataFrame:
+    """Line totals of each vendor beside its billed total.
 
     Billed totals are looked for in all sheets, also in those that give no lines.
     """
-    billed = rc.billed_totals(rc.invoice_candidates(sheet_lines))
-    comparison = materialize(rc.vendor_comparison(clean, billed))
+    return materialize(rc.vendor_comparison(clean, rc.billed_totals(rc.invoice_candidates(sheet_lines))))
+
+
+def report_tables(comparison: DataFrame, baseline: DataFrame) -> dict[str, DataFrame]:
+    """Reconciliation, variance, savings and report sections of one run."""
     summary = rc.reconcile_summary(comparison)
     return {
         "reconcile_vendors": rc.reconcile_vendors(comparison),
@@ -59,7 +63,7 @@ def report_tables(clean: DataFrame, baseline: DataFrame, sheet_lines: DataFrame)
 
 def run_files(mapping: MappingRun, service_answers: DataFrame, out_dir: str,
               labels: dict[str, str] | None = None) -> RunOutputs:
-    """Intake, mapping, the written line run and the report tables for uploaded files.
+    """Intake, mapping, the written and logged line run and the report tables for uploaded files.
 
     Besides the line-run outputs, writes ``audit/intake`` (file
     compatibility report), ``audit/schema`` (mapping audit per sheet),
@@ -69,21 +73,49 @@ def run_files(mapping: MappingRun, service_answers: DataFrame, out_dir: str,
     """
     run = mapping.run
     spark = run.lines.sparkSession
-    log = StageLog()
-    with log.stage("Intake Agent", "intake"):
+    log = StageLog(spark, f"{out_dir}/run_events")
+    with log.stage("Intake Agent", "intake") as stage:
         it.intake_report(run.profile, run.selected).write.json(f"{out_dir}/audit/intake")
-    with log.stage("Schema Agent", "mapping"):
+        files, sheets = run.profile.select(F.count_distinct("file_path")).first()[0], run.selected.count()
+        stage.count(files, sheets)
+    with log.stage("Schema Agent", "schema") as stage:
         pr.schema_audit(mapping.gate, mapping.final, mapping.sources).write.json(f"{out_dir}/audit/schema")
-    with log.stage("Standardizer Agent", "standardize"):
-        sheet_lineage(mapping).write.json(f"{out_dir}/audit/standardize")
-    outputs = run_baseline_from_lines(spark, mapping.lines, service_answers, out_dir, log=log, labels=labels)
-    with log.stage("Report Agent", "report"):
-        for name, table in report_tables(outputs.lines, outputs.baseline, run.lines).items():
+        skipped = mapping.gate.where(F.col("decision") == "skip")
+        unread = skipped.count()
+        stage.count(sheets, sheets - unread, unread)
+        if unread:
+            stage.notes.append(f"{unread} sheets skipped")
+            log.findings("Schema Agent", skipped_sheets(skipped, run.headers))
+    with log.stage("Standardizer Agent", "standardize") as stage:
+        sheet_lineage(mapping).write.parquet(f"{out_dir}/audit/standardize")
+        read = spark.read.parquet(f"{out_dir}/audit/standardize").where(F.col("decision") == "load")
+        stage.count(*read.agg(F.sum("lines_read"), F.sum("extracted")).first())
+        lines = mapping.lines
+    outputs = run_baseline_from_lines(spark, lines, service_answers, out_dir, log=log, labels=labels)
+    with log.stage("Reconciliation Agent", "reconcile") as stage:
+        comparison = compared_vendors(outputs.lines, run.lines)
+        count, vendors, open_ = comparison.agg(F.sum("records"), F.count(F.lit(1)),
+                                               F.count_if(F.col("status") != "MATCH")).first()
+        stage.count(count, vendors, open_)
+        if open_:
+            stage.notes.append(f"{open_} vendors without a matching invoice")
+    with log.stage("Report Agent", "report") as stage:
+        tables = report_tables(comparison, outputs.baseline)
+        for name, table in tables.items():
             table.write.parquet(f"{out_dir}/report/{name}")
-    log.write(spark, f"{out_dir}/run_events")
+        stage.count(vendors, len(tables))
     return outputs
 
 
+def skipped_sheets(skipped: DataFrame, headers: DataFrame) -> DataFrame:
+    """A finding for each sheet that the mapping gate keeps out, at its header line."""
+    return skipped.join(headers.select(*it.SHEET, "header_line"), it.SHEET).select(
+        F.lit("sheet skipped").alias("action"), F.lit("warning").alias("severity"),
+        F.concat_ws(":", "file_path", "sheet", F.col("header_line").cast("string"), F.lit("")).alias("reference"),
+        F.lit(1).alias("records"), F.lit(None).alias("dollar_impact"),
+        F.format_string("mapping confidence %.2f", "final_confidence").alias("message"))
+
+
 def long_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """The numbers of all written report tables: section, item, measure and value."""
     parts = []
@@ -113,6 +145,17 @@ def billing_report_from_files(spark: SparkSession, tables_dir: str, out_dir: str
     return long_report(spark, f"{out_dir}/report")
 
 
+#: Stages of a run over vendor files that handle records.
+RECORD_STAGES = ["intake", "schema", "standardize", "cost", "modality", "qa", "reconcile", "aggregate"]
+
+
+def file_run_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the vendor files and return what each stage stored in the log: records in and out, issues, status."""
+    out_dir = out_dir or new_output_dir(spark, "file-run")
+    billing_run_from_files(spark, tables_dir, out_dir)
+    return stage_counts(spark.read.parquet(f"{out_dir}/run_events")).where(F.col("stage").isin(RECORD_STAGES))
+
+
 def rerun_after_review(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Baseline rows that change when the files are read with the reviewed column mappings."""
     t = Tables(spark, tables_dir)

@@ -8,6 +8,8 @@ because quarantine only depends on the row itself).
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,22 @@ class LineRun:
         self.params = params
         self.call_lines = call_lines
         self.standardized = ln.standardize_lines(self.call_lines, keep=("loaded_at",))
-        self.classified = ln.with_service_class(self.standardized, service_answers)
+        self._go_on(ln.with_service_class(self.standardized, service_answers))
+
+    def _go_on(self, classified: DataFrame) -> None:
+        self.classified = classified
         self.survivors = ln.dedupe(self.classified, ln.SURVIVOR_COLUMNS)
         self.stats = ln.rate_stats(self.standardized)
         self.clean = ln.clean_lines(self.survivors)
         self.baseline = bl.baseline_monthly(self.clean)
 
+    def from_classified(self, stored: DataFrame) -> "LineRun":
+        """The same run, going on from its stored classified records."""
+        run = copy(self)
+        run.standardized = stored
+        run._go_on(stored)
+        return run
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str,
                     params: ln.QAParams = ln.QAParams()) -> "LineRun":
