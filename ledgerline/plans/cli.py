@@ -6,7 +6,7 @@ Outputs go to ``ROOT/<client>/<UTC run time>/``: ``lines_run/`` for the
 extracted call lines and ``files_run/`` for the raw vendor files, each with
 lines, quarantine, baseline by Month, manifest, validation and run events,
 and the report tables of the files. ``ROOT/<client>/mappings/`` keeps the
-column mappings that later runs start from.
+column mappings that later runs start from and the queue of those to review.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans.baseline_job import run_baseline_from_lines
 from ledgerline.plans.file_billing import run_files
 from ledgerline.plans.file_run import MappingRun, save_mappings
+from ledgerline.plans.review import known_mappings, store_entries, unsure_sheets
 from ledgerline.operators.learning import REGISTRY_COLUMNS, registry_current
 from ledgerline.schemas import MAPPING_REGISTRY
 from ledgerline.session import build_session, work_dir
@@ -31,8 +32,9 @@ def run_client(spark: SparkSession, tables_dir: str, client: str, out_root: str,
                files_dir: str | None = None) -> tuple[str, DataFrame]:
     """Run the client's job; ``files_dir`` (a folder of CSV uploads) replaces the sheet-lines table.
 
-    Column mappings that earlier runs of the client saved count beside those
-    of the registry table, and this run saves its own for the next one.
+    Column mappings that earlier runs of the client saved, or that a reviewer
+    approved, count beside those of the registry table. This run saves its own
+    for the next one and queues those it is unsure of for review.
     """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     run_dir = f"{out_root.rstrip('/')}/{client}/{stamp}"
@@ -42,11 +44,13 @@ def run_client(spark: SparkSession, tables_dir: str, client: str, out_root: str,
     outputs.baseline.write.option("header", True).csv(f"{run_dir}/lines_run/baseline_csv")
     state = f"{out_root.rstrip('/')}/{client}/mappings"
     saved = read_latest(spark, f"{state}/registry", MAPPING_REGISTRY)
-    registry = registry_current(t.mapping_registry.select(*REGISTRY_COLUMNS).unionByName(saved.select(*REGISTRY_COLUMNS)))
+    registry = registry_current(known_mappings(
+        t.mapping_registry.select(*REGISTRY_COLUMNS).unionByName(saved.select(*REGISTRY_COLUMNS)), f"{state}/queue"))
     mapping = MappingRun.from_tables(spark, tables_dir, current_registry=registry,
                                      sheet_lines=read_csv_folder(spark, files_dir) if files_dir else None)
     run_files(mapping, t.service_answers, f"{run_dir}/files_run", labels)
-    save_mappings(mapping, state)
+    save_mappings(mapping, f"{state}/registry")
+    store_entries(unsure_sheets(mapping), f"{state}/queue")
     return run_dir, outputs.baseline
 
 

@@ -15,8 +15,9 @@ from ledgerline.operators import mapping as mp
 from ledgerline.operators import profiles as pr
 from ledgerline.operators import proposals as pp
 from ledgerline.operators.learning import REGISTRY_COLUMNS, registry_current
+from ledgerline.schemas import MAPPING_REGISTRY
 from ledgerline.session import materialize, new_output_dir
-from ledgerline.sources.state import write_version
+from ledgerline.sources.state import update_version
 from ledgerline.sources.tables import Tables
 
 
@@ -336,17 +337,17 @@ def schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_save(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
-    """Save confident final mappings to a new registry version; queue the rest."""
+    """Save confident final mappings to the stored registry; the others wait for review."""
     return save_mappings(MappingRun.from_tables(spark, tables_dir),
                          state_root or new_output_dir(spark, "mapping-registry"))
 
 
 def save_mappings(mapping: MappingRun, root: str) -> DataFrame:
-    """Write the run's confident mappings into a new version of the registry below ``root``.
+    """Add the run's confident mappings to the registry stored in ``root``.
 
     A mapping that came from the registry keeps the source it was saved
-    with. Mappings below the thresholds go to the review queue. Returns the
-    decision per sheet.
+    with. What other runs save at the same time stays. Returns the decision
+    per sheet.
     """
     signatures = mp.columns_signature(mapping.run.headers)
     decisions = materialize(
@@ -356,8 +357,8 @@ def save_mappings(mapping: MappingRun, root: str) -> DataFrame:
     saved = decisions.where(F.col("action") == "saved").select(
         *[c for c in REGISTRY_COLUMNS if c != "saved_at"], F.current_timestamp().alias("saved_at"))
     history = mapping.registry.select(*REGISTRY_COLUMNS).unionByName(saved)
-    write_version(registry_current(history).drop("versions"), f"{root}/registry")
-    write_version(decisions.where(F.col("action") == "queued"), f"{root}/queue")
+    update_version(decisions.sparkSession, root, MAPPING_REGISTRY, lambda stored: registry_current(
+        stored.select(*REGISTRY_COLUMNS).unionByName(history)).drop("versions"))
     return decisions
 
 
