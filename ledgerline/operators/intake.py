@@ -180,13 +180,25 @@ def data_line_counts(sheet_lines: DataFrame, headers: DataFrame) -> DataFrame:
             .groupBy(*SHEET).agg(F.count(F.lit(1)).alias("data_lines")))
 
 
-def sheet_select(profile: DataFrame, sheet_lines: DataFrame) -> DataFrame:
-    """Sheets to load, ranked within each file by score then name."""
-    classes = sheet_class(profile)
+def settled_classes(profile: DataFrame, stored: DataFrame) -> DataFrame:
+    """Class of each sheet: the stored one where there is one, else by its score."""
+    known = stored.select(*SHEET, F.col("sheet_type").alias("_type"), F.col("confidence").alias("_confidence"))
+    return sheet_class(profile).join(known, SHEET, "left").select(
+        *SHEET, F.coalesce("_type", "sheet_type").alias("sheet_type"),
+        F.when(F.col("_type").isNotNull(), F.col("_confidence")).otherwise(F.col("confidence")).alias("confidence"))
+
+
+def sheet_select(profile: DataFrame, sheet_lines: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """Sheets to load, ranked within each file by score then name.
+
+    ``classes`` are the sheets' classes if they do not follow from the scores alone.
+    """
+    classes = sheet_class(profile) if classes is None else classes
     counts = data_line_counts(sheet_lines, profile)
     joined = profile.join(classes, SHEET).join(counts, SHEET, "left")
     data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")
-    keep = (((F.col("score") >= 3) | ((F.col("sheet_type") == "transaction") & (F.col("confidence") >= 0.6)))
+    # A score of 3 or more makes a sheet a transaction sheet.
+    keep = ((F.col("sheet_type") == "transaction") & (F.col("confidence") >= 0.6)
             & F.col("header_line").isNotNull() & (data_lines >= 5))
     kept = joined.where(keep).withColumn("data_lines", data_lines)
     # Sheets of one file: a handful of rows per window partition.

@@ -29,16 +29,24 @@ class FileRun:
     stages reading it start from the stored table.
     """
 
-    def __init__(self, sheet_lines: DataFrame):
+    def __init__(self, sheet_lines: DataFrame, sheet_classes: DataFrame | None = None):
         self.lines = sheet_lines
+        self._stored_classes = sheet_classes
 
     @cached_property
     def profile(self) -> DataFrame:
         return materialize(it.sheet_profile(self.lines))
 
+    @cached_property
+    def classes(self) -> DataFrame:
+        """Class of each sheet; a stored one wins over a new decision."""
+        if self._stored_classes is None:
+            return it.sheet_class(self.profile)
+        return it.settled_classes(self.profile, self._stored_classes)
+
     @cached_property
     def selected(self) -> DataFrame:
-        return materialize(it.sheet_select(self.profile, self.lines))
+        return materialize(it.sheet_select(self.profile, self.lines, self.classes))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -284,10 +292,13 @@ class MappingRun:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, sheet_lines: DataFrame | None = None,
-                    current_registry: DataFrame | None = None) -> "MappingRun":
-        """The run over the uploaded files; lines and registry can be given in place of the tables."""
+                    current_registry: DataFrame | None = None, sheet_classes: DataFrame | None = None) -> "MappingRun":
+        """The run over the uploaded files; lines and registry can be given in place of the tables.
+
+        ``sheet_classes`` are classes that earlier runs stored.
+        """
         t = Tables(spark, tables_dir)
-        columns = ColumnMapping(FileRun(t.sheet_lines if sheet_lines is None else sheet_lines),
+        columns = ColumnMapping(FileRun(t.sheet_lines if sheet_lines is None else sheet_lines, sheet_classes),
                                 t.mapping_corrections)
         registry = registry_current(t.mapping_registry) if current_registry is None else current_registry
         return cls(columns, registry, t.mapping_proposals, t.mapping_verdicts)
