@@ -7,8 +7,8 @@ transactions and turn their data lines into header -> value maps.
 
 Ordering within a sheet never relies on one task seeing a whole sheet:
 :func:`line_index` numbers lines through fixed-size line-number buckets,
-so every window partition holds at most ``BUCKET_LINES`` lines, and the
-preview takes only the buckets needed for the first lines.
+so every window partition holds at most ``BUCKET_LINES`` lines, and
+:func:`first_lines` drops all but the first lines before the shuffle.
 """
 
 from __future__ import annotations
@@ -66,44 +66,42 @@ def raw_cells(sheet_lines: DataFrame) -> DataFrame:
         "file_path", "sheet", "line_no", F.col("col_no").cast("int"), "value")
 
 
-def _bucketed(lines: DataFrame, keys: list[str], order: str) -> tuple[DataFrame, DataFrame]:
-    b = lines.withColumn("_bucket", F.floor(F.col(order) / BUCKET_LINES))
-    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    counts = counts.withColumn("_before", F.coalesce(before, F.lit(0)))
-    return b, counts
-
-
-def line_index(lines: DataFrame, keys: list[str] = SHEET, order: str = "line_no",
-               limit: int | None = None) -> DataFrame:
+def line_index(lines: DataFrame, keys: list[str] = SHEET, order: str = "line_no") -> DataFrame:
     """Add ``idx``: 0-based position of each row within ``keys`` by ``order``.
 
     Rows are grouped in buckets of ``BUCKET_LINES`` consecutive order
     values; a small per-bucket count table gives each bucket its offset,
     and the row number inside a bucket finishes the index. No window ever
-    spans more than one bucket of rows. With ``limit`` only rows with
-    ``idx < limit`` are returned, and only the buckets that can hold them
-    are read (the preview of a huge sheet touches one bucket).
+    spans more than one bucket of rows.
     """
-    b, counts = _bucketed(lines, keys, order)
-    if limit is not None:
-        counts = counts.where(F.col("_before") < limit)
-    joined = b.join(counts.select(*keys, "_bucket", "_before"), [*keys, "_bucket"])
+    b = lines.withColumn("_bucket", F.floor(F.col(order) / BUCKET_LINES))
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select(*keys, "_bucket", F.coalesce(before, F.lit(0)).alias("_before"))
     inner = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order))
-    out = joined.withColumn("idx", (F.col("_before") + inner - 1).cast("long"))
-    if limit is not None:
-        out = out.where(F.col("idx") < limit)
+    out = b.join(counts, [*keys, "_bucket"]).withColumn("idx", (F.col("_before") + inner - 1).cast("long"))
     return out.drop("_bucket", "_before")
 
 
+def first_lines(lines: DataFrame, n: int, keys: list[str] = SHEET, order: str = "line_no") -> DataFrame:
+    """The first ``n`` rows within ``keys`` by ``order``, with their 0-based ``idx``.
+
+    Every task keeps its own first rows of each key before the shuffle, so
+    no task gets more than ``n`` rows of a key from another.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return lines.withColumn("_place", place).where(F.col("_place") <= n).withColumn(
+        "idx", F.col("_place").cast("long") - 1).drop("_place")
+
+
 def non_null_cells(cells: Column) -> Column:
     return F.filter(cells, lambda x: x.isNotNull())
 
 
 def preview(lines: DataFrame, n: int = PREVIEW_LINES) -> DataFrame:
     """The first ``n`` lines (smallest line_no) of each sheet, with ``idx``."""
-    return line_index(lines.select("file_path", "sheet", "line_no", "cells"), limit=n)
+    return first_lines(lines.select("file_path", "sheet", "line_no", "cells"), n)
 
 
 def sheet_profile(sheet_lines: DataFrame) -> DataFrame:

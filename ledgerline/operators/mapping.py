@@ -20,7 +20,7 @@ from ledgerline.functions.mapping_rules import FIELDS
 from ledgerline.functions.mapping_rules import keyword_mapping as keyword_mapping_rules
 from ledgerline.functions.parsing import parse_amount, parse_sheet_date, to_number
 from ledgerline.functions.text import clean_header, file_name, strip_ws, vendor_key
-from ledgerline.operators.intake import SHEET, kept_lines, line_index
+from ledgerline.operators.intake import SHEET, first_lines, kept_lines
 
 #: Date shapes counted by the date-likeness score (full match).
 DATE_SHAPES = [
@@ -132,7 +132,7 @@ def column_values(rows: DataFrame) -> DataFrame:
 def profile_date(rows: DataFrame, headers: DataFrame, sample: int = 100) -> DataFrame:
     """Share of the first ``sample`` non-null values of each column that look like dates."""
     values = column_values(rows)
-    first = line_index(values, keys=[*SHEET, "column"], order="line_no", limit=sample)
+    first = first_lines(values, sample, [*SHEET, "column"])
     t = strip_ws(F.col("value"))
     token = F.split(t, " ", 2).getItem(0)
     match = t.rlike(DATE_SHAPE_RE) | token.rlike(DATE_SHAPE_RE)
@@ -204,7 +204,7 @@ def standardize_sheets(rows: DataFrame, mappings: DataFrame, with_call_ref: bool
 
 def data_confidence(rows: DataFrame, mappings: DataFrame, sample: int = 50) -> DataFrame:
     """Mean share of well-formed values over the first ``sample`` rows per sheet."""
-    first = line_index(rows, keys=SHEET, order="line_no", limit=sample)
+    first = first_lines(rows, sample)
     joined = first.join(mappings, SHEET)
     m, raw = F.col("mapping"), F.col("raw")
 

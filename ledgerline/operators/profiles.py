@@ -1,8 +1,7 @@
 """Column profiles of selected sheets and the mapping quality checks built on them.
 
 A column's profile is computed from its first ``SAMPLE`` non-null values in
-line order (taken through the bucketed line index, so no window spans a
-whole sheet). Scores are conditional aggregates per (sheet, column); the
+line order. Scores are conditional aggregates per (sheet, column); the
 mapping checks join those small per-column tables to per-sheet mappings.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.mapping_rules import FIELD_KEYWORDS
 from ledgerline.functions.parsing import parse_amount, parse_sheet_date, to_number
 from ledgerline.functions.text import clean_header, strip_ws, vendor_key
-from ledgerline.operators.intake import SHEET, line_index
+from ledgerline.operators.intake import SHEET, first_lines
 from ledgerline.operators.mapping import DATE_SHAPE_RE, column_values
 
 SAMPLE = 100
@@ -66,8 +65,8 @@ def language_value_score(value: Column) -> Column:
 
 
 def _decimals(num_text: Column) -> Column:
-    """Decimals as written: ``5.00`` has two."""
-    return F.length(F.regexp_extract(num_text, r"\.([0-9]+)", 1))
+    """Decimals as written: ``5.00`` has two. Null if there are none, which averages leave out."""
+    return F.nullif(F.length(F.regexp_extract(num_text, r"\.([0-9]+)", 1)), F.lit(0))
 
 
 def _minutes_text(value: Column) -> Column:
@@ -81,7 +80,7 @@ def _money_text(value: Column) -> Column:
 
 def column_sample(rows: DataFrame, n: int = SAMPLE) -> DataFrame:
     """First ``n`` non-null values of every column, in line order."""
-    return line_index(column_values(rows), keys=[*SHEET, "column"], order="line_no", limit=n)
+    return first_lines(column_values(rows), n, [*SHEET, "column"])
 
 
 def column_profiles(rows: DataFrame, n: int = SAMPLE) -> DataFrame:
@@ -225,7 +224,7 @@ def pruned_mappings(mappings: DataFrame, pruned: DataFrame) -> DataFrame:
 def cross_field(rows: DataFrame, mappings: DataFrame, checks: MappingChecks = MappingChecks(),
                 sample: int = 50) -> DataFrame:
     """Minutes x rate against charge, date and language shares on the first rows."""
-    first = line_index(rows, keys=SHEET, order="line_no", limit=sample).join(mappings, SHEET)
+    first = first_lines(rows, sample).join(mappings, SHEET)
     m, raw = F.col("mapping"), F.col("raw")
 
     def cell(field: str) -> Column:

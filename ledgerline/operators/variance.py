@@ -1,56 +1,85 @@
-"""Price / volume / mix explanation of cost change between months.
+"""What changed between consecutive months: price, volume and mix effects.
 
-Each month present is paired with the previous month present (calendar
-gaps are skipped). Months are ranked on the tiny distinct-month table and
-joined back; the prior and current sides are then full-outer-joined on
-(pair, Vendor, Language, Modality), a shuffle join on the baseline, which
-is small compared with the lines.
+Each month present is compared with the one before it (calendar gaps are
+skipped). Every row is given twice, once as the current side of its month's
+pair and once as the prior side of the next, and one conditional aggregate
+per pair and key brings both sides together. So the rows are read once and
+no join is needed; only the sorted list of months is taken beforehand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.functions.numbers import exact_sum
+from ledgerline.functions.numbers import ROW_DECIMAL, exact_sum
+from ledgerline.functions.text import lower_strip
 
 KEYS = ["Vendor", "Language", "Modality"]
 
 
-def month_pairs(baseline: DataFrame) -> DataFrame:
-    """(pair index, prior month, current month) for consecutive months present."""
-    months = baseline.select("Month").distinct()
-    # One row per calendar month: an ordering window over a few dozen rows.
-    indexed = months.withColumn("_idx", F.row_number().over(Window.orderBy("Month")))
-    prior = indexed.select((F.col("_idx") + 1).alias("_pair"), F.col("Month").alias("prior_month"))
-    current = indexed.select(F.col("_idx").alias("_pair"), F.col("Month").alias("current_month"))
-    return prior.join(current, "_pair")
+def month_pairs(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """``period``, keys and the values of both months: ``<value>_p`` and ``<value>_c``, null where absent.
+
+    ``rows`` has one row for each Month and key.
+    """
+    months = rows.select(F.sort_array(F.collect_set("Month"))).scalar()
+    place = F.array_position(months, F.col("Month")).cast("int") - 1
+    earlier = F.when(place > 0, F.get(months, place - 1))
+    sides = F.array(F.struct(F.concat(earlier, F.lit(" -> "), "Month").alias("period"), F.lit(True).alias("current")),
+                    F.struct(F.concat("Month", F.lit(" -> "), F.get(months, place + 1)).alias("period"),
+                             F.lit(False).alias("current")))
+    both = rows.select(*keys, *values, F.inline(sides)).where("period is not null")
+
+    def side(value: str, current: bool) -> Column:
+        return F.max(F.when(F.col("current") == current, F.col(value)))
+
+    return both.groupBy("period", *keys).agg(*[side(v, current).alias(f"{v.lower()}{suffix}") for v in values
+                                               for suffix, current in (("_p", False), ("_c", True))])
 
 
 def pvm_detail(baseline: DataFrame) -> DataFrame:
-    pairs = F.broadcast(month_pairs(baseline))
-    rows = baseline.select("Month", *KEYS, "Minutes", "Cost", "CPM")
-    prior = rows.join(pairs, rows["Month"] == pairs["prior_month"]).select(
-        "_pair", *KEYS, F.col("Minutes").alias("minutes_p"), F.col("Cost").alias("cost_p"),
-        F.col("CPM").alias("cpm_p"))
-    current = rows.join(pairs, rows["Month"] == pairs["current_month"]).select(
-        "_pair", *KEYS, F.col("Minutes").alias("minutes_c"), F.col("Cost").alias("cost_c"),
-        F.col("CPM").alias("cpm_c"))
-    both = prior.join(current, ["_pair", *KEYS], "full")
-    filled = both.select("_pair", *KEYS, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in (
-        "minutes_p", "minutes_c", "cost_p", "cost_c", "cpm_p", "cpm_c")])
-    labelled = filled.join(pairs, "_pair").withColumn(
-        "period", F.concat_ws(" -> ", "prior_month", "current_month"))
+    """Price, volume and mix effect of each baseline key between consecutive months."""
+    both = month_pairs(baseline, KEYS, ["Minutes", "Cost", "CPM"])
+    sides = ["minutes_p", "minutes_c", "cost_p", "cost_c", "cpm_p", "cpm_c"]
+    filled = both.select("period", *KEYS, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in sides])
     price = (F.col("cpm_c") - F.col("cpm_p")) * F.col("minutes_c")
     volume = (F.col("minutes_c") - F.col("minutes_p")) * F.col("cpm_p")
     total = F.col("cost_c") - F.col("cost_p")
-    return labelled.select(
-        "period", *KEYS, "minutes_p", "minutes_c", "cost_p", "cost_c", "cpm_p", "cpm_c",
-        price.alias("price_effect"), volume.alias("volume_effect"),
+    return filled.select(
+        "period", *KEYS, *sides, price.alias("price_effect"), volume.alias("volume_effect"),
         (total - price - volume).alias("mix_effect"), total.alias("total_variance"))
 
 
+def rate_mix_shift(clean: DataFrame) -> DataFrame:
+    """Why the average cost per minute changed: other rates, or minutes moving between groups.
+
+    A group is a language and a service class. ``mix_effect`` is what its
+    changed share of all minutes does to the average, ``rate_effect`` what
+    its changed rate does; over a period both add up to the change of the
+    average. A group absent in one month keeps the rate of the other.
+    """
+    group = ["language", "modality"]
+    monthly = clean.where(F.col("minutes") > 0).groupBy(
+        F.date_format("call_date", "yyyy-MM").alias("Month"), lower_strip("language").alias("language"), "modality").agg(
+        exact_sum("minutes").alias("minutes"), exact_sum("charge").alias("cost"))
+    both = month_pairs(monthly, group, ["minutes", "cost"])
+    # One row for each group of the pair's two months.
+    pair = Window.partitionBy("period")
+    total = {c: F.sum(F.col(c).cast(ROW_DECIMAL)).over(pair).cast("double") for c in ("minutes_p", "minutes_c", "cost_p")}
+    cpm_p, cpm_c = (F.try_divide(f"cost_{side}", f"minutes_{side}") for side in "pc")
+    shares = both.select(
+        "period", *group,
+        *[(F.coalesce(c, F.lit(0.0)) / total[c]).alias(f"share_{c[-1]}") for c in ("minutes_p", "minutes_c")],
+        F.coalesce(cpm_p, cpm_c).alias("cpm_p"), F.coalesce(cpm_c, cpm_p).alias("cpm_c"),
+        (total["cost_p"] / total["minutes_p"]).alias("average_p"))
+    mix = (F.col("share_c") - F.col("share_p")) * (F.col("cpm_p") - F.col("average_p"))
+    rate = F.col("share_c") * (F.col("cpm_c") - F.col("cpm_p"))
+    return shares.select("period", *group, "share_p", "share_c", "cpm_p", "cpm_c",
+                         F.round(mix, 8).alias("mix_effect"), F.round(rate, 8).alias("rate_effect"))
+
+
 def pvm_summary(detail: DataFrame) -> DataFrame:
     sums = detail.groupBy("period").agg(
         F.sum("price_effect").alias("price_effect"), F.sum("volume_effect").alias("volume_effect"),

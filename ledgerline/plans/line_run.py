@@ -345,3 +345,21 @@ def unknown_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.vendor_rate_trend(_run(spark, tables_dir).baseline)
+
+
+def cost_recovery(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate what lines without cost would have cost by the rate card, beside the billed baseline.
+
+    Writes the lines by ``kind``, so that estimates stay apart from billed amounts.
+    """
+    from ledgerline.operators import rates as rt
+    from ledgerline.session import new_output_dir
+    card = rt.rate_card_current(Tables(spark, tables_dir).rate_card)
+    out_dir = out_dir or new_output_dir(spark, "priced-lines")
+    rt.priced_lines(_run(spark, tables_dir).survivors, card).write.partitionBy("kind").parquet(out_dir)
+    return rt.cost_recovery(spark.read.parquet(out_dir))
+
+
+def rate_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the average cost per minute changed by other rates or by other languages and service classes."""
+    return pvm.rate_mix_shift(_run(spark, tables_dir).clean)

@@ -47,3 +47,10 @@ def test_file_lines_keep_their_call_number(spark):
     refs = [r.call_ref for r in mapping.canonical_lines(std).orderBy("row_no").collect()]
     assert refs == ["17", "18", None]
     assert "call_ref" not in mapping.standardize_sheets(rows(spark, line), mapped).columns
+
+
+def test_numbers_without_decimals_do_not_hide_long_ones(spark):
+    # Made-up durations: half are whole, half have three decimals; only the latter count.
+    data = rows(spark, *[{"Qty": "500"}] * 4, *[{"Qty": "5.125"}] * 4)
+    score = profiles.profile_numeric(profiles.column_profiles(data)).head()
+    assert score.minutes_score == pytest.approx(0.5 * 0.7)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from ledgerline.operators import profiles
 from ledgerline.plans import line_run, log_run
 from tests.support import table_dir
 
@@ -38,3 +39,17 @@ def test_qa_flags_plan_has_no_pair_join(spark):
 def test_findings_filter_reaches_the_scan(spark):
     text = full(log_run.findings(spark, table_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*kind", text)
+
+
+def test_month_pairs_read_the_lines_once(spark):
+    found = line_run.pvm_detail(spark, table_dir("sf0.001"))
+    assert "FullOuter" not in physical(found) and "SortMergeJoin" not in physical(found)
+    found.collect()
+    # The list of months takes over the duplicate removal of the rows themselves.
+    assert re.search(r"ReusedExchange \[_k_file", physical(found))
+
+
+def test_first_values_are_picked_before_the_shuffle(spark):
+    rows = spark.createDataFrame([("f", "s", 1, {"a": "b"})], "file_path string, sheet string, line_no int, raw map<string,string>")
+    plan = physical(profiles.column_profiles(rows))
+    assert re.search(r"WindowGroupLimit.*Partial", plan) and "Join" not in plan
