@@ -27,6 +27,11 @@ CHUNK = 100_000
 _SAFE = re.compile(r"(?<=[^\W\d_]) ")
 
 
+#: White space that the library's pattern search cannot take in one go. The
+#: pattern does not count the four separators \x1c to \x1f as white space.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{%d,}" % CHUNK)
+
+
 @lru_cache(maxsize=4)
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
     """The encoding of a file with a base64 token and its rank in each line."""
@@ -46,9 +51,17 @@ def chunks(text: str, size: int = CHUNK) -> Iterator[str]:
 
 
 def encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The ids of ``text`` as the library gives them, also for texts too long for its pattern search."""
     if len(text) <= CHUNK:
         return encoding.encode_ordinary(text)
-    return [i for chunk in chunks(text) for i in encoding.encode_ordinary(chunk)]
+    ids, start = [], 0
+    for blank in _LONG_BLANK.finditer(text):
+        # White space is one piece, but for its last character if something follows.
+        end = blank.end() - (blank.end() < len(text))
+        ids += [i for chunk in chunks(text[start:blank.start()]) for i in encoding.encode_ordinary(chunk)]
+        ids += encoding._encode_single_piece(text[blank.start():end])
+        start = end
+    return ids + [i for chunk in chunks(text[start:]) for i in encoding.encode_ordinary(chunk)]
 
 
 def decode(ids: list[int], encoding: tiktoken.Encoding) -> bytes:

@@ -48,3 +48,20 @@ def test_columns_of_ids_decode_to_the_text(spark):
 @pytest.mark.parametrize("text", ["x" * 20 + " " + "y" * 5, "no letters 1 2 3"])
 def test_texts_are_cut_after_letters_only(text):
     assert all(part[-1].isalpha() for part in list(bpe.chunks(text, 3))[:-1])
+
+
+@pytest.mark.parametrize("text", ["{}", "a{}", "{}b", "a.{} b1", "{}\x1f{}!", "\n{}\u3000c{}"])
+def test_long_white_space_is_encoded_like_short(text, monkeypatch):
+    encoding = bpe.load_encoding(RANKS)
+    text = text.replace("{}", " \n\n  \t" * 20_000)
+    assert bpe.encode(text, encoding) == encoding.encode_ordinary(text)
+
+
+def test_millions_of_blanks():
+    encoding = bpe.load_encoding(RANKS)
+    blanks = " " * 5_000_000  # more than the library's pattern search can take
+    for text, ends in ((blanks, 0), (f"word{blanks}word", 1)):
+        ids = bpe.encode(text, encoding)
+        assert bpe.decode(ids, encoding) == text.encode()
+        assert ids[-1:] == (encoding.encode_ordinary(" word") if ends else encoding.encode_ordinary(" "))
+    assert bpe.decode(bpe.encode("7" * 3_000_000, encoding), encoding) == b"7" * 3_000_000
