@@ -131,12 +131,11 @@ class Mix:
         planned = packed.join(self.sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         copies = F.col("epochs") + F.coalesce((F.col("key") < F.col("cut")).cast("long"), F.lit(0))
         whole = planned.where(copies > 0).select("row", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-        ending = planned.where((F.col("key") == F.col("cut")) & (F.col("words") > 0)).select("row.*", F.struct(
-            "words", "held").alias("__cut"))
-        text = ending[self._text]
-        number = F.floor(ending["__cut.words"] * word_count(text) / ending["__cut.held"]).cast("long")
-        parts = ending.select(*[
-            first_words(text, number).alias(name) if name == self._text else ending[name] for name in docs.columns])
+        ending = planned.where((F.col("key") == F.col("cut")) & (F.col("words") > 0))
+        text = F.col("row").getField(self._text)
+        number = F.floor(F.col("words") * word_count(text) / F.col("held")).cast("long")
+        parts = ending.select(*[(first_words(text, number) if name == self._text else F.col("row").getField(name)).alias(name)
+                                for name in docs.columns])
         return whole.select("row.*").unionByName(parts)
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import mixing as mx
 from ledgerline.llm.mixing import mix_documents, mix_report, repeating_weights, share_out
@@ -45,7 +46,7 @@ def test_each_source_fills_its_budget(spark, monkeypatch, range_rows):
 
 
 def test_mixed_documents_hold_the_words_reported(spark):
-    documents = corpus(spark)
+    documents = corpus(spark).withColumns({"__cut": F.lit(1), "a.b": F.lit(2), "key": F.lit("k")})
     weights = repeating_weights([5, 2, 1])
     mixed = mix_documents(documents, weights)
     assert mixed.columns == documents.columns
