@@ -103,12 +103,17 @@ def write_shards(documents: DataFrame, path: str, shards: int = 16, id_col: str
     """Write ``documents`` to ``path`` with a folder ``shard=N`` for each shard.
 
     The files of a shard follow the curve. Rows keep all their columns, and
-    rows that repeat id and text go where the first of them belongs.
+    rows that repeat id and text go where the first of them belongs. A column
+    of the documents that is itself called ``shard`` is written as
+    ``own_shard``.
     """
     placed = assign_shards(documents, shards, id_col=id_col, **columns).groupBy(
-        F.col(id_col).alias("__id"), F.col("text_crc32").alias("__crc")).agg(
-        F.min(F.struct("shard", "slot")).alias("at")).select("__id", "__crc", "at.*")
+        F.col(id_col).alias("id"), "text_crc32").agg(F.min(F.struct("shard", "slot")).alias("at"))
     text = documents[columns.get("text_col", "text")]
-    same = documents[id_col].eqNullSafe(F.col("__id")) & (F.crc32(F.coalesce(text, F.lit(""))) == F.col("__crc"))
-    documents.join(placed, same).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").drop(
-        "__id", "__crc", "slot").write.partitionBy("shard").parquet(path)
+    rows = documents.select(F.struct("*").alias("row"), documents[id_col].alias("of"),
+                            F.crc32(F.coalesce(text, F.lit(""))).alias("crc"))
+    kept = [F.col("row").getField(name).alias("own_shard" if name.lower() == "shard" else name)
+            for name in documents.columns]
+    rows.join(placed, F.col("of").eqNullSafe(F.col("id")) & (F.col("crc") == F.col("text_crc32"))).repartitionByRange(
+        "at").sortWithinPartitions("at").select(*kept, F.col("at.shard").alias("shard")).write.partitionBy(
+        "shard").parquet(path)

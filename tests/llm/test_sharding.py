@@ -52,9 +52,9 @@ def test_fewer_rows_than_shards(spark):
 
 def test_written_shards_hold_all_rows_and_few_sources(spark, tmp_path):
     documents, rows = corpus(spark)
-    documents = documents.drop("shard").where("doc_id is not null and doc_id != 5")
+    documents = documents.where("doc_id is not null and doc_id != 5")
     sh.write_shards(documents, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert written.drop("shard").exceptAll(documents).count() == 0 and written.count() == documents.count()
+    assert written.drop("shard").withColumnRenamed("own_shard", "shard").exceptAll(documents).count() == 0 and written.count() == documents.count()
     spread = written.groupBy("shard").agg(F.countDistinct("source").alias("n")).agg(F.avg("n")).head()[0]
     assert spread < 5  # of eight; a random order has all of them in each shard
