@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.service import UNKNOWN
 from ledgerline.operators import baseline as bl
 from ledgerline.operators import intake as it
 from ledgerline.operators import reconcile as rc
@@ -13,55 +14,58 @@ from ledgerline.operators import stages as st
 from ledgerline.operators.mapping import standardize_sheets
 from ledgerline.plans.file_run import MappingRun
 from ledgerline.plans.line_run import LineRun
+from ledgerline.session import materialize, new_output_dir
 from ledgerline.sources.tables import Tables
 
 
+def line_counts(flagged: DataFrame) -> DataFrame:
+    """One row of counts over flagged survivors, which stand for all copies of their line."""
+    status, copies = F.col("qa_status"), F.col("copies")
+
+    def lines(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0))
+
+    return flagged.agg(
+        lines(F.lit(True)).alias("extracted"), lines(F.col("charge") > 0).alias("with_cost"),
+        lines(F.col("modality") == UNKNOWN).alias("unknown_class"),
+        F.coalesce(F.sum(copies - 1), F.lit(0)).alias("duplicates"),
+        F.count_if(status != "QUARANTINED").alias("clean"), F.count_if(status == "FLAGGED").alias("flagged"),
+        F.count_if(status == "QUARANTINED").alias("quarantined"),
+        F.count_if(F.array_contains("issues", "RATE_OUTLIER")).alias("outliers"))
+
+
 def run_counts(spark: SparkSession, tables_dir: str) -> dict[str, Column]:
-    """Scalar counts of one run, each a scalar subquery column."""
+    """The figures of one run, as literal columns.
+
+    The flagged lines are written once; each table behind the figures is then
+    aggregated once, and only these single rows come to the driver.
+    """
     t = Tables(spark, tables_dir)
-    lines = LineRun(t.call_lines, t.service_answers)
     mapping = MappingRun.from_tables(spark, tables_dir)
-    files = mapping.run
-    flags = lines.flags
-    comparison = rc.vendor_comparison(lines.clean, rc.billed_totals(
-        rc.invoice_candidates(t.sheet_lines)))
-    base = lines.baseline
-    summary = bl.exec_summary(base)
-    caps, shift = sc.scenario_rate_caps(base), sc.scenario_modality_shift(base)
-
-    def one(df: DataFrame, expr: Column) -> Column:
-        return df.select(expr).scalar()
-
+    path = new_output_dir(spark, "flagged-lines")
+    LineRun(t.call_lines, t.service_answers).flags.write.parquet(path)
+    flagged = spark.read.parquet(path)
+    clean = flagged.where(F.col("qa_status") != "QUARANTINED")
+    baseline = materialize(bl.baseline_monthly(clean))
+    comparison = materialize(rc.vendor_comparison(clean, rc.billed_totals(rc.invoice_candidates(t.sheet_lines))))
     count = F.count(F.lit(1))
-    return {
-        "input_rows": one(t.call_lines, count),
-        "extracted": one(lines.standardized, count),
-        "clean": one(lines.clean, count),
-        "with_cost": one(lines.standardized, F.count_if(F.col("charge") > 0)),
-        "duplicates": one(lines.standardized, count) - one(lines.survivors, count),
-        "outliers": one(flags, F.count_if(F.array_contains("issues", "RATE_OUTLIER"))),
-        "flagged": one(flags, F.count_if(F.col("qa_status") == "FLAGGED")),
-        "quarantined": one(flags, F.count_if(F.col("qa_status") == "QUARANTINED")),
-        "unknown_class": one(lines.classified, F.count_if(F.col("modality") == "UNKNOWN")),
-        "sheets_loaded": one(mapping.gate, F.count_if(F.col("decision") == "load")),
-        "sheets_skipped": one(mapping.gate, F.count_if(F.col("decision") == "skip")),
-        "mean_final_confidence": one(mapping.gate, F.avg("final_confidence")),
-        "intake_errors": one(it.intake_errors(files.lines, files.selected), count),
-        "vendors": one(comparison, count),
-        "vendors_matched": one(comparison, F.count_if(F.col("status") == "MATCH")),
-        "overall": one(rc.reconcile_summary(comparison), F.col("overall")),
-        "first_month": one(summary, F.col("first_month")),
-        "last_month": one(summary, F.col("last_month")),
-        "total_cost": one(summary, F.col("total_cost")),
-        "total_minutes": one(summary, F.col("total_minutes")),
-        "total_calls": one(summary, F.col("total_calls")),
-        "vendors_count": one(summary, F.col("vendors")),
-        "languages": one(summary, F.col("languages")),
-        "cpm": one(summary, F.col("cpm")),
-        "top_vendor": one(bl.where_spend(base).where((F.col("kind") == "vendor") & (F.col("rank") == 1)),
-                          F.first("name")),
-        "savings": one(caps, F.col("saving")) + one(shift, F.col("saving")),
-    }
+    tables = [
+        t.call_lines.agg(count.alias("input_rows")),
+        line_counts(flagged),
+        mapping.gate.agg(F.count_if(F.col("decision") == "load").alias("sheets_loaded"),
+                         F.count_if(F.col("decision") == "skip").alias("sheets_skipped"),
+                         F.avg("final_confidence").alias("mean_final_confidence")),
+        it.intake_errors(mapping.run.lines, mapping.run.selected).agg(count.alias("intake_errors")),
+        comparison.agg(count.alias("vendors"), F.count_if(F.col("status") == "MATCH").alias("vendors_matched")),
+        rc.reconcile_summary(comparison).select("overall"),
+        bl.exec_summary(baseline).withColumnRenamed("vendors", "vendors_count"),
+        bl.where_spend(baseline).where((F.col("kind") == "vendor") & (F.col("rank") == 1)).agg(
+            F.first("name").alias("top_vendor")),
+        sc.scenario_rate_caps(baseline).select("saving").union(sc.scenario_modality_shift(baseline).select("saving")).agg(
+            F.sum("saving").alias("savings")),
+    ]
+    return {f.name: F.lit(row[f.name]).cast(f.dataType) for table in tables
+            for row in [table.first()] for f in table.schema}
 
 
 def stage_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
