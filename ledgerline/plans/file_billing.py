@@ -50,8 +50,7 @@ def report_tables(comparison: DataFrame, baseline: DataFrame) -> dict[str, DataF
         "reconcile_summary": summary,
         "materiality": rc.materiality(bl.grand_totals(baseline), summary),
         "pvm_summary": pvm.pvm_summary(pvm.pvm_detail(baseline)),
-        "opportunity_register": sc.opportunity_register(
-            sc.scenario_rate_caps(baseline), sc.scenario_modality_shift(baseline), baseline),
+        "opportunity_register": sc.opportunity_register(baseline),
         "exec_summary": bl.exec_summary(baseline),
         "vendor_summary": bl.vendor_summary(baseline),
         "top_languages": bl.top_languages(baseline, n=10),

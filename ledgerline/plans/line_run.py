@@ -233,8 +233,7 @@ def scenario_modality_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def opportunity_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _run(spark, tables_dir).baseline
-    return sc.opportunity_register(sc.scenario_rate_caps(base), sc.scenario_modality_shift(base), base)
+    return sc.opportunity_register(_run(spark, tables_dir).baseline)
 
 
 def rate_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
