@@ -103,8 +103,8 @@ def run_baseline_from_lines(spark: SparkSession, call_lines: DataFrame, service_
         unpaid = (F.col("minutes") > 0) & (F.col("charge") <= 0)
         run.classified.observe(
             sums, F.count(F.lit(1)).alias("records"), F.count_if(unpaid).alias("unpaid"),
-            F.count_if(F.col("modality") == UNKNOWN).alias("unknown"),
-            F.count_if(F.col("charge") > 0).alias("paid")).write.mode("errorifexists").parquet(f"{out_dir}/classified")
+            F.count_if(F.col("modality") == UNKNOWN).alias("unknown")).select(*ln.SURVIVOR_COLUMNS).write.mode(
+            "errorifexists").parquet(f"{out_dir}/classified")
         found = observed(sums)
         if standardize:
             standardize.count(observed(read)["lines"], found["records"])
