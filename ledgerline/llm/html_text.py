@@ -8,8 +8,10 @@ belongs to the host's template, a set of tokens without order or nesting; its
 texts are fixed parts, not content.
 What remains are slots. Slots that hold links on most pages, and those whose
 tags or names say that they are menus, adverts, comments and the like, are
-left out; the others are the page's text. Pages of a host with the same
-article count once, since what copies have in common is no template.
+left out; the others are the page's text. Names can mislead: an element that
+holds the article and most of the page's words is kept whatever it is called.
+Pages of a host with the same article count once, since what copies have in
+common is no template.
 
 A vector is represented by the combined hash of its entries, so that a host
 with any share of all pages is counted by partial sums. Only templates are
@@ -38,6 +40,9 @@ from ledgerline.session import new_output_dir
 LEAST_PAGES = 10
 LEAST_SHARE = 0.5
 
+#: Articles are all of a page's text if they hold this share of its words; in other pages they are teasers.
+ARTICLE_SHARE = 0.25
+
 #: A slot is a menu if more than this share of its words are links.
 LINK_SHARE = 0.8
 
@@ -55,59 +60,109 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 VOID = {"hr", "area", "base", "col", "embed", "param", "source", "track"}
 
 MAIN = {"article", "main"}
-ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+ASIDE = {"nav", "footer", "aside", "dialog", "menu"}
+
+#: Names in class, id or role that mark what readers wrote.
+READER_NAMES = {"comment", "comments", "respond"}
+
+#: Names in class, id or role that mark what else is not the page's text.
+ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
+               "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+               "notices", "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor",
+               "sponsored", "subscribe", "topbar"}
 
-#: Names in class, id or role that mark what is not the page's text.
-ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation",
-               "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "respond", "share",
-               "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "topbar"}
+#: What such a name can be joined with, as in site-footer or ad-slot.
+NAME_PARTS = {"area", "bar", "block", "bottom", "box", "button", "buttons", "consent", "container", "form", "global",
+              "icons", "inner", "item", "items", "left", "links", "list", "main", "media", "posts", "primary", "right",
+              "secondary", "section", "signup", "site", "slot", "thread", "top", "unit", "widget", "wrap", "wrapper"}
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<(?P<silent>" + "|".join(SILENT) + r")\b(?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+(?:>.*?(?:</(?P=silent)\b[^>]*(?:>|\Z)|\Z)|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class Element:
     tag: str
     path: str
-    main: bool
-    aside: bool
+    parent: Element | None = None
+    main: bool = False
+    aside: bool = False
+    #: Left out unless it is the frame around the page's text.
+    doubtful: bool = False
+    #: Words outside links, and headings and articles, in this element.
+    words: int = 0
+    marks: int = 0
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class Block:
     """A run of text in one place of the page."""
 
-    path: str
-    main: bool
-    aside: bool
+    element: Element
     parts: list[str] = field(default_factory=list)
     link_words: int = 0
+    words: int = 0
+    text: str = ""
+
+    @property
+    def path(self) -> str:
+        return self.element.path
+
+    @property
+    def main(self) -> bool:
+        return self.element.main
 
-    def text(self) -> str:
-        return " ".join("".join(self.parts).split())
+    @property
+    def aside(self) -> bool:
+        return self.element.aside
+
+
+def _is_named(word: str, names: set[str]) -> bool:
+    """Whether ``word`` is one of ``names``, alone or joined with words for parts of a page."""
+    parts = [part for part in re.split("[-_]+", word) if part and not part.isdigit()]
+    return any(part in names for part in parts) and all(
+        part in names or part in ASIDE_NAMES or part in NAME_PARTS for part in parts)
 
 
 def _opened(parent: Element, tag: str, attributes: str) -> Element:
-    names = [(kind.lower(), value.strip("\"'").lower()) for kind, value in _NAMES.findall(attributes)]
-    words = [word for _, value in names for word in value.split()]
-    step = ".".join([tag, *sorted(word for kind, value in names if kind == "class" for word in value.split())])
+    words = [(kind.lower(), word) for kind, value in _NAMES.findall(attributes)
+             for word in value.strip("\"'").lower().split()]
+    step = ".".join([tag, *sorted(word for kind, word in words if kind == "class")])
     main = parent.main or tag in MAIN
-    named = tag not in MAIN | {"html", "body"} and any(re.split("[-_]", word)[0] in ASIDE_NAMES for word in words)
-    return Element(tag, f"{parent.path}/{step}", main,
-                   parent.aside or named or tag in ASIDE or tag == "header" and not main)
+    if tag in MAIN or tag in HEADINGS or tag in ("html", "body"):
+        words = []
+    readers = any(_is_named(word, READER_NAMES) for _, word in words)
+    # Within an article, ids are mostly made from its headings.
+    named = any(_is_named(word, ASIDE_NAMES) for kind, word in words if not (main and kind == "id"))
+    return Element(tag, f"{parent.path}/{step}", parent, main,
+                   parent.aside or readers or tag in ASIDE or tag == "header" and not main,
+                   named or tag == "form", marks=int(tag in MAIN or tag == "h1"))
+
+
+def _settle(elements: list[Element]) -> None:
+    """Decide which doubtful elements are left out; ``elements`` are in page order, the page itself first."""
+    for element in reversed(elements[1:]):
+        if not element.aside:
+            element.parent.words += element.words
+            element.parent.marks += element.marks
+    page = elements[0]
+    for element in elements[1:]:
+        frame = 2 * element.words > page.words and element.marks == page.marks
+        element.aside = element.aside or element.parent.aside or element.doubtful and not frame
 
 
 def parse(page: str) -> tuple[Counter, list[Block]]:
     """How often each tag path occurs, and the blocks of text in page order."""
-    open_ = [Element("", "", False, False)]
+    elements = [Element("", "")]
+    open_ = elements[:]
     tags: Counter = Counter()
-    blocks, linked, at = [Block("", False, False)], False, 0
+    blocks, linked, at = [Block(elements[0])], False, 0
 
     def add(text: str) -> None:
         if text:
@@ -135,11 +190,19 @@ def parse(page: str) -> tuple[Counter, list[Block]]:
             if open_[-1].tag == "p" or open_[-1].tag == tag and tag in IMPLIED_END:
                 open_.pop()
             open_.append(_opened(open_[-1], tag, found["attributes"]))
+            elements.append(open_[-1])
             tags[open_[-1].path] += 1
-        blocks.append(Block(open_[-1].path, open_[-1].main, open_[-1].aside))
+        blocks.append(Block(open_[-1]))
         linked = False
     add(page[at:])
-    return tags, [block for block in blocks if any(part and not part.isspace() for part in block.parts)]
+    filled = []
+    for block in blocks:
+        if words := "".join(block.parts).split():
+            block.text, block.words = " ".join(words), len(words)
+            block.element.words += max(0, block.words - block.link_words)
+            filled.append(block)
+    _settle(elements)
+    return tags, filled
 
 
 def _number(*parts: str) -> int:
@@ -153,7 +216,14 @@ def slot_token(block: Block) -> int:
 
 
 def text_token(block: Block) -> int:
-    return _number("text", block.path, block.text())
+    return _number("text", block.path, block.text)
+
+
+def _without_frame(blocks: list[Block]) -> list[Block]:
+    """The blocks of the page's articles, or all if the articles are only teasers."""
+    articles = [block for block in blocks if block.main]
+    held, all_words = (sum(block.words for block in some) for some in (articles, blocks))
+    return articles if articles and held >= ARTICLE_SHARE * all_words else blocks
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
@@ -161,17 +231,13 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     blocks = [block for block in parse(page)[1] if not block.aside]
     if template:
         blocks = [b for b in blocks if text_token(b) not in template and (b.main or slot_token(b) not in template)]
-    if any(block.main for block in blocks):
-        blocks = [block for block in blocks if block.main]
-    return "\n".join(text for block in blocks if (text := block.text()))
+    return "\n".join(block.text for block in _without_frame(blocks))
 
 
 def article_number(page: str) -> int:
     """A number for the text of ``page`` without its menus."""
-    blocks = [block for block in parse(page)[1] if not block.aside]
-    blocks = [block for block in blocks if block.main] or blocks
-    texts = [(block.text(), block.link_words) for block in blocks]
-    return _number("article", *(text for text, links in texts if links <= LINK_SHARE * len(text.split())))
+    blocks = _without_frame([block for block in parse(page)[1] if not block.aside])
+    return _number("article", *(block.text for block in blocks if block.link_words <= LINK_SHARE * block.words))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -214,11 +280,10 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 for block in blocks:
                     if block.aside:
                         continue  # left out by its name already
-                    words = len(block.text().split())
                     for key in ((text_token(block), "text"), (slot_token(block), "slot")):
                         row = rows.setdefault(key, [0, 0, 0])
                         row[0] += 1
-                        row[1] += words
+                        row[1] += block.words
                         row[2] += block.link_words
                 for (token, kind), row in rows.items():
                     for column, value in zip(columns, (host, page, token, kind, *row)):
@@ -229,7 +294,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
         tokens, "host long, page long, token long, kind string, uses long, words long, links long")
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
+def deduce_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``host, template``: the tokens of each host that are no content.
 
     A host's list is bounded by twice the tokens of a page, since each of
@@ -240,7 +305,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     page_tokens(distinct_pages(pages)).groupBy("host", "token", "kind").agg(
         F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "uses")).alias("vector"),
         F.sum("words").alias("words"), F.sum("links").alias("links"),
-    ).where(F.col("pages") >= LEAST_PAGES).write.parquet(os.path.join(path, "tokens"))
+    ).where(F.col("pages") >= least_pages).write.parquet(os.path.join(path, "tokens"))
     tokens = spark.read.parquet(os.path.join(path, "tokens"))
     sites = tokens.where("kind = 'page'").select("host", F.col("pages").alias("all_pages"))
     wide = tokens.join(sites, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
@@ -262,19 +327,21 @@ def _extracted(html: Column, template: Column) -> Column:
     return extract(html, template)
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                 least_pages: int = LEAST_PAGES) -> DataFrame:
     """One row per row of ``pages``: id, url, ``text`` and ``n_chars``.
 
     Text blocks stand in page order, one per line, with character references
     decoded and white space within a block turned into single blanks. Null or
     empty pages have an empty text. Pages without a host are read without a
-    template. Repeated ids are separate pages; an empty table gives no rows.
+    template, and so are those of hosts with fewer than ``least_pages``
+    different articles, which do not show what is fixed. Repeated ids are separate pages; an empty table gives no rows.
     """
     host = F.lower(F.regexp_extract(pages[url_col], r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = in_small_batches(pages).select(pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].alias("html"),
                         F.when(host != "", F.xxhash64(host)).alias("host"))
     sites = rows.where("host is not null").select("host", F.xxhash64("id", "url", "html").alias("page"), "html")
-    templates = deduce_templates(sites)
+    templates = deduce_templates(sites, least_pages)
     texts = rows.join(templates, "host", "left").select(
         "id", "url", _extracted(F.col("html"), F.col("template")).alias("text"))
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",

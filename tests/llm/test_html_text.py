@@ -25,6 +25,27 @@ def test_broken_pages(page, text):
     assert main_text(page) == text
 
 
+STORY = "<p>" + "The story goes on. " * 20 + "</p>"
+STORY_TEXT = ("The story goes on. " * 20).strip()
+
+
+# Made-up pages whose names and elements mislead.
+@pytest.mark.parametrize("page,text", [
+    ('<article><h1>T</h1><h2 id="related-work">Related</h2><p>a</p><h2 id="notice-period">Notice</h2><p>b</p>'
+     '<section id="social-history"><p>c</p></section></article>', "T\nRelated\na\nNotice\nb\nc"),
+    (f'<div class="nav-open page"><nav>Menu</nav>{STORY}</div>', STORY_TEXT),
+    (f'<body><form id="aspnetForm"><div class="site-nav">Menu</div><h1>T</h1>{STORY}<div class="ad-slot">Buy</div>'
+     '<form>Mail</form></form></body>', f"T\n{STORY_TEXT}"),
+    ('<p>a <svg class="icon"/> b <svg><title>x</title></svg> c</p><p>d</p>', "a b c\nd"),
+    (f'<div><h1>T</h1>{STORY}</div><article><p>Read this too</p></article>', f"T\n{STORY_TEXT}\nRead this too"),
+    (f'<h1>T</h1><p>Short.</p><div class="comment-list"><article>{STORY}</article></div>', "T\nShort."),
+    (f'<h1>T</h1><p>Short.</p><div class="sidebar">{STORY}</div>', "T\nShort."),
+    (f'<div class="modal"><article><p>Short.</p></article>{STORY}</div>', f"Short.\n{STORY_TEXT}"),
+])
+def test_names_do_not_hide_the_text(page, text):
+    assert main_text(page) == text
+
+
 def shop_page(number: int) -> str:
     links = " ".join(f'<a href="/{number}/{n}">item {number * n}</a>' for n in range(4))
     return (f"<body><div>Welcome to our shop</div><div class=x>{links}</div><div class=y><p>Text of page {number}</p>"
