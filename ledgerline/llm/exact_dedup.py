@@ -3,9 +3,10 @@
 The index is a table in the shared work folder. Its directory maps leading
 bits of a 64-bit text hash to buckets: it starts with one bucket and doubles
 while a bucket holds more keys than a task should own, so that a directory
-entry names a contiguous range of keys. Each bucket is written by the one
-task that owns its range. Keys that several rows share form a chain, whose
-entries are told apart by comparing the texts byte for byte.
+entry names a contiguous range of keys. Rows whose key is shared are dealt to
+the buckets first; within a bucket, the rows of a key form a chain, whose
+entries are told apart by comparing the texts byte for byte. Each bucket's
+entries are written by the one task that owns its range, and looked up there.
 
 Equal rows are folded before every shuffle, so a text that makes up a third
 of the corpus costs no more than one that occurs twice. Texts travel only
@@ -64,10 +65,10 @@ class TextIndex:
         self._rows = documents.select(F.struct("*").alias("row"), documents[id_col].alias("id"),
                                       text.alias("text"), F.xxhash64(text).alias("key"))
         self._folder = new_output_dir(documents.sparkSession, "text-index")
-        self._bucket_keys = bucket_keys
         self.fingerprints = self._stored("fingerprints", self._rows.select(
             "id", "key", F.unhex(F.sha2("text", 256)).alias("digest")))
         self._shared = self._stored("shared-keys", self.fingerprints.groupBy("key").count().where("count > 1"))
+        self._depth, self._directory = build_directory(self._shared, bucket_keys)
         # Only texts whose hash is shared have to be moved and compared.
         self._chained, self._single = split_rows(self._rows, "key", key_filter(self._shared, "key"))
 
@@ -76,22 +77,33 @@ class TextIndex:
         table.write.parquet(path)
         return table.sparkSession.read.parquet(path)
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the bucket that the directory names for their key."""
+        entry = (_leading(F.col("key"), self._depth) + 1).cast("int")
+        return rows.withColumn("bucket", F.element_at(F.lit(self._directory), entry))
+
+    def _chains(self, *found: Column) -> DataFrame:
+        """``found`` for each different text of each key that rows share, by bucket.
+
+        Grouping on the text itself compares the bytes of a chain's texts.
+        """
+        return self._in_buckets(self._chained).groupBy("bucket", "key", "text").agg(*found)
+
     def entries(self) -> DataFrame:
         """``bucket, key, digest, keep_id, group_size`` of each text found twice or more."""
-        depth, directory = build_directory(self._shared, self._bucket_keys)
-        bucket = F.element_at(F.lit(directory), (_leading(F.col("key"), depth) + 1).cast("int"))
-        # Grouping on the text itself compares the bytes of a chain's texts.
-        chains = self._chained.groupBy("key", "text").agg(
-            F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-        return self._stored("entries", chains.select(
-            bucket.alias("bucket"), "key", F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id",
-            "group_size").repartition(max(directory) + 1, "bucket").sortWithinPartitions("bucket", "key"))
+        chains = self._chains(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        return self._stored("entries", chains.where("group_size > 1").select(
+            "bucket", "key", F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size",
+        ).repartition(max(self._directory) + 1, "bucket").sortWithinPartitions("bucket", "key"))
+
+    def look_up(self) -> DataFrame:
+        """The fingerprints of all rows with the entry of their text, if it has one."""
+        return self._in_buckets(self.fingerprints).join(self.entries(), ["bucket", "key", "digest"], "left")
 
     def one_of_each(self) -> DataFrame:
         """The rows with one of each text: that with the largest id."""
         largest = F.max_by("row", F.struct(F.col("id")))
-        chained = self._chained.groupBy("key", "text").agg(largest.alias("row"))
-        return self._single.select("row.*").unionByName(chained.select("row.*"))
+        return self._single.select("row.*").unionByName(self._chains(largest.alias("row")).select("row.*"))
 
 
 def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -104,8 +116,7 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     that repeat an id and its text each count in ``group_size``, and share
     one verdict. An empty table gives no rows; other columns are not read.
     """
-    index = TextIndex(documents, id_col, text_col, bucket_keys)
-    found = index.fingerprints.join(index.entries().drop("bucket"), ["key", "digest"], "left")
+    found = TextIndex(documents, id_col, text_col, bucket_keys).look_up()
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return found.select(
         F.col("id").alias(id_col), keep.alias("keep_id"),
@@ -113,10 +124,11 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").eqNullSafe(keep).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     """``documents`` with one row of each text, the one with the largest id.
 
     The row keeps all its columns. Null texts equal empty ones, a null id is
     below all others, and of rows with the same id and text one stays.
     """
-    return TextIndex(documents, id_col, text_col).one_of_each()
+    return TextIndex(documents, id_col, text_col, bucket_keys).one_of_each()

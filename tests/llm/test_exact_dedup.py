@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.exact_dedup import build_directory, drop_exact_duplicates, exact_duplicates
+from ledgerline.llm.exact_dedup import TextIndex, build_directory, drop_exact_duplicates, exact_duplicates
 
 SCHEMA = "doc_id long, text string, key string, row string"
 ROWS = [(1, "a b", "x", None), (2, "a b", "y", "r"), (3, None, None, None), (4, "", "z", None),
@@ -55,3 +55,16 @@ def test_small_buckets_give_the_same_result(spark):
     documents = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000).cast("string").alias("text"))
     few = exact_duplicates(documents, bucket_keys=50)
     assert few.where("group_size = 3 and keep_id = 2000 + doc_id % 1000").count() == 3000
+    kept = drop_exact_duplicates(documents, bucket_keys=50)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(2000, 3000))
+
+
+def test_entries_lie_in_the_bucket_of_their_key(spark):
+    documents = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000).cast("string").alias("text"))
+    entries = TextIndex(documents, "doc_id", "text", bucket_keys=50).entries()
+    # Buckets are ranges of keys, read as unsigned numbers.
+    ranges = entries.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min(F.lpad(F.hex("key"), 16, "0")).alias("low"),
+        F.max(F.lpad(F.hex("key"), 16, "0")).alias("high")).orderBy("bucket").collect()
+    assert len(ranges) >= 20 and max(r.n for r in ranges) <= 50 and sum(r.n for r in ranges) == 1000
+    assert all(before.high < after.low for before, after in zip(ranges, ranges[1:]))
