@@ -1,7 +1,8 @@
 """Shards whose rows lie close together in several dimensions at once.
 
 Each document is a point given by its source, its language and its size,
-each quantised so that about as many documents fall into every step. A
+each quantised so that about as many documents fall into every step. Names
+are ranked as a whole, so sources that start alike still differ. A
 Hilbert curve visits the cells in an order in which neighbours on the curve
 are neighbours in space. Documents are sorted along the curve and cut into
 runs of equal numbers of rows, so every run spans a small box, and a reader
@@ -11,16 +12,22 @@ minimum and maximum values.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.operators.ordering import row_numbers
 
 #: Each dimension has 2**LEVEL_BITS steps.
 LEVEL_BITS = 5
 
+#: Different names whose rows are summed by one task.
+BLOCK_NAMES = 100_000
+
 ORDER = ["curve", "mixed", "id"]
 
 
@@ -47,10 +54,32 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def sort_code(text: Column) -> Column:
-    """The first seven bytes of a text as a number that sorts alike; null is -1."""
-    leading = F.substring(F.encode(text, "UTF-8"), 1, 7)
-    return F.coalesce(F.conv(F.rpad(F.hex(leading), 14, "0"), 16, 10).cast("long"), F.lit(-1).cast("long"))
+def name_steps(names: DataFrame, steps: int) -> list[tuple[str, int]]:
+    """Where steps of ``names`` (column ``name``) begin: the first name and the number of each step.
+
+    Steps are numbered from 1 by the share of rows before them; a frequent
+    name fills several, of which only the first is listed. Null names are in
+    no step. Different names are summed in blocks, so that there can be any
+    number of them.
+    """
+    counted = row_numbers(names.where("name is not null").groupBy("name").count(), ["name"], "at").withColumn(
+        "block", F.expr(f"at div {BLOCK_NAMES}"))
+    blocks = counted.groupBy("block").agg(F.sum("count").alias("held"))
+    # One row per block.
+    offsets = blocks.select("block", (F.sum("held").over(Window.orderBy("block")) - F.col("held")).alias("from"),
+                            F.sum("held").over(Window.partitionBy()).alias("all"))
+    within = F.sum("count").over(Window.partitionBy("block").orderBy("at")) - F.col("count")
+    placed = counted.withColumn("before", within).join(offsets, "block").withColumn(
+        "step", F.expr(f"1 + (`from` + before) * {steps} div `all`"))
+    return sorted((row.name, row.step) for row in placed.groupBy("step").agg(F.min("name").alias("name")).collect())
+
+
+def _name_places(steps: list[tuple[str, int]], names: pa.Array) -> np.ndarray:
+    """The step of each name; null is 0."""
+    coded = names.dictionary_encode()
+    places = np.array([steps[bisect_right(steps, name, key=lambda step: step[0]) - 1][1]
+                       for name in coded.dictionary.to_pylist()] + [0], np.int64)
+    return places[coded.indices.fill_null(len(places) - 1).to_numpy(zero_copy_only=False)]
 
 
 def curve_order(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -63,19 +92,21 @@ def curve_order(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = documents[text_col]
     rows = documents.select(
         documents[id_col].alias("id"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), sort_code(documents[source_col]).alias("source"),
-        sort_code(documents[lang_col]).alias("lang"))
-    dimensions = ["source", "lang", "size"]
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), documents[source_col].cast("string").alias("source"),
+        documents[lang_col].cast("string").alias("lang"))
+    # One step fewer than the curve has, as null names have their own.
+    sources, langs = (name_steps(rows.select(F.col(name).alias("name")), 2 ** LEVEL_BITS - 1)
+                      for name in ("source", "lang"))
     steps = [n / 2 ** LEVEL_BITS for n in range(1, 2 ** LEVEL_BITS)]
-    limits = rows.agg(*[F.percentile_approx(name, steps, 1000).alias(name) for name in dimensions]).head()
-    edges = [np.unique(np.array(limits[name] or [0], np.int64)) for name in dimensions]
+    sizes = np.unique(np.array(rows.agg(F.percentile_approx("size", steps, 1000)).head()[0] or [0], np.int64))
 
     @F.arrow_udf("long")
-    def place(*columns: pa.Array) -> pa.Array:
-        cells = [np.searchsorted(edge, column.to_numpy(zero_copy_only=False)) for edge, column in zip(edges, columns)]
+    def place(source: pa.Array, lang: pa.Array, size: pa.Array) -> pa.Array:
+        cells = [_name_places(sources, source), _name_places(langs, lang),
+                 np.searchsorted(sizes, size.to_numpy(zero_copy_only=False))]
         return pa.array(hilbert_index(np.stack(cells, 1), LEVEL_BITS), pa.int64())
 
-    return rows.select("id", "size", "text_crc32", place(*dimensions).alias("curve"),
+    return rows.select("id", "size", "text_crc32", place("source", "lang", "size").alias("curve"),
                        F.xxhash64("id", "text_crc32").alias("mixed"))
 
 

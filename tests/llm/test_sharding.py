@@ -28,6 +28,25 @@ def corpus(spark):
     return spark.createDataFrame(rows, SCHEMA), rows
 
 
+def test_names_that_start_alike_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(sh, "BLOCK_NAMES", 7)
+    names = [f"https://host{n:03}.example" for n in range(100) for _ in range(1 if n else 50)] + [None] * 30
+    steps = sh.name_steps(spark.createDataFrame([(n,) for n in names], "name string"), 31)
+    ordered = sorted(n for n in names if n)
+    numbers = {name: 1 + ordered.index(name) * 31 // len(ordered) for name in ordered}
+    assert steps == sorted((min(n for n in numbers if numbers[n] == step), step) for step in set(numbers.values()))
+    assert sh.name_steps(spark.createDataFrame([(None,)], "name string"), 31) == []
+
+
+def test_one_source_lies_in_few_shards(spark):
+    rows = [(i, "w" * (i % 90), f"https://host{i % 8}.example", None, None) for i in range(1600)]
+    found = sh.assign_shards(spark.createDataFrame(rows, SCHEMA)).collect()
+    sources = defaultdict(set)
+    for row in found:
+        sources[row.shard].add(row.doc_id % 8)
+    assert sum(map(len, sources.values())) / 16 < 4
+
+
 def test_shards_are_even_and_without_gaps(spark):
     documents, rows = corpus(spark)
     found = sh.assign_shards(documents).collect()
