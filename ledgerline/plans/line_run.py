@@ -196,14 +196,15 @@ def baseline_filter(spark: SparkSession, tables_dir: str, vendor: str = "Meridia
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline quality figures of a line run."""
     run = _run(spark, tables_dir)
-    extracted = run.standardized.select(F.count(F.lit(1))).scalar()
-    clean = run.clean.select(F.count(F.lit(1))).scalar()
-    with_cost = run.standardized.select(F.count_if(F.col("charge") > 0)).scalar()
-    rows = run.baseline.select(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        extracted.alias("extracted"), clean.alias("clean"),
-        pct_or_zero(clean, extracted).alias("quality_pct"), with_cost.alias("with_cost"),
-        pct_or_zero(with_cost, extracted).alias("coverage_pct"), rows.alias("baseline_rows"))
+    lines = run.standardized.agg(F.count(F.lit(1)).alias("extracted"),
+                                 F.count_if(F.col("charge") > 0).alias("with_cost"))
+    # The baseline counts each clean line once.
+    kept = run.baseline.agg(F.coalesce(F.sum("Calls"), F.lit(0)).cast("bigint").alias("clean"),
+                            F.count(F.lit(1)).alias("baseline_rows"))
+    # Both sides are one row.
+    return lines.join(kept).select(
+        "extracted", "clean", pct_or_zero(F.col("clean"), F.col("extracted")).alias("quality_pct"), "with_cost",
+        pct_or_zero(F.col("with_cost"), F.col("extracted")).alias("coverage_pct"), "baseline_rows")
 
 
 # --- variance and scenarios ------------------------------------------------
