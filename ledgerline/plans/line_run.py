@@ -254,7 +254,7 @@ def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: Cut-off between published and restated baseline loads.
-RESTATEMENT_CUTOFF = "2025-07-01 00:00:00"
+RESTATEMENT_CUTOFF = "2025-07-01 00:00:00+00:00"
 
 
 def baseline_restatement(spark: SparkSession, tables_dir: str,
