@@ -54,3 +54,36 @@ def test_numbers_without_decimals_do_not_hide_long_ones(spark):
     data = rows(spark, *[{"Qty": "500"}] * 4, *[{"Qty": "5.125"}] * 4)
     score = profiles.profile_numeric(profiles.column_profiles(data)).head()
     assert score.minutes_score == pytest.approx(0.5 * 0.7)
+
+
+TYPES = "file_path string, sheet string, column string, inferred_type string, confidence double"
+SHARES = "file_path string, sheet string, column string, date_share double, numeric_share double, language_share double"
+SHEET = ("inbox/2024/acme.csv", "csv")
+
+
+def test_free_columns_fill_fields_by_their_type(spark):
+    headers = spark.createDataFrame([(*SHEET, [(name,) for name in ("Day", "A", "B", "C", "D")])],
+                                    "file_path string, sheet string, headers array<struct<h: string>>")
+    types = spark.createDataFrame([(*SHEET, *row) for row in [
+        ("Day", "date", 0.9), ("A", "charge", 0.8), ("B", "charge", 0.8), ("C", "date", 0.99), ("D", "minutes", 0.1),
+    ]], TYPES)
+    mapped = spark.createDataFrame([(*SHEET, {"date": "Day"})], MAPPINGS)
+    fills = profiles.type_fill(mapped, types, headers)
+    # A tie goes to the left column, a mapped field keeps its column, a weak type fills nothing.
+    assert [(r.field, r.column) for r in fills.collect()] == [("charge", "A")]
+    assert profiles.filled_mappings(mapped, fills).head().mapping == {"date": "Day", "charge": "A"}
+
+
+def test_mapped_columns_must_hold_what_their_field_says(spark):
+    mapped = spark.createDataFrame([(*SHEET, {
+        "date": "Day", "minutes": "Length", "charge": "Sum", "language": "Tongue", "rate": "Empty"})], MAPPINGS)
+    types = spark.createDataFrame([(*SHEET, *row) for row in [
+        ("Day", "unknown", 0.0), ("Length", "language", 0.95), ("Sum", "charge", 0.9), ("Tongue", "unknown", 0.0),
+    ]], TYPES)
+    shares = spark.createDataFrame([(*SHEET, *row) for row in [
+        ("Day", 0.0, 0.0, 0.0), ("Length", 0.0, 1.0, 0.0), ("Sum", 0.0, 1.0, 0.0), ("Tongue", 0.0, 0.0, 0.0)]], SHARES)
+    pruned = profiles.mapping_prune(mapped, types, shares)
+    assert {r.field: r.reason for r in pruned.collect()} == {
+        "date": "dates do not parse", "minutes": "inferred type differs", "charge": None,
+        "language": "languages not recognised", "rate": None}
+    assert profiles.pruned_mappings(mapped, pruned).head().mapping == {"charge": "Sum", "rate": "Empty"}
