@@ -3,10 +3,12 @@
 Pages of a site are filled in from templates. The tokens of a template, tags
 at their place and fixed texts, show by their occurrence vectors: how often a
 token stands on each page of the host. Tokens with one vector form an
-equivalence class. A class that holds a tag and covers most pages of its host
-belongs to the host's template, a set of tokens without order or nesting; its
-texts are fixed parts, not content.
-What remains are slots. Slots that hold links on most pages, and those whose
+equivalence class. Classes that hold a tag and cover most pages of their host
+nest into its template: a token belongs there if it has the same place in the
+order of its class on all pages, and if the class always lies in one gap
+between the tokens of the class around it. Texts in the template are fixed
+parts, not content.
+The gaps are slots. Slots that hold links on most pages, and those whose
 tags or names say that they are menus, adverts, comments and the like, are
 left out; the others are the page's text. Names can mislead: an element that
 holds the article and most of the page's words is kept whatever it is called.
@@ -23,6 +25,7 @@ from __future__ import annotations
 import html as html_entities
 import os
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -157,19 +160,19 @@ def _settle(elements: list[Element]) -> None:
         element.aside = element.aside or element.parent.aside or element.doubtful and not frame
 
 
-def parse(page: str) -> tuple[Counter, list[Block]]:
-    """How often each tag path occurs, and the blocks of text in page order."""
+def parse(page: str) -> list[Element | Block]:
+    """The elements where they start, and the blocks of text, in page order."""
     elements = [Element("", "")]
     open_ = elements[:]
-    tags: Counter = Counter()
-    blocks, linked, at = [Block(elements[0])], False, 0
+    block, linked, at = Block(elements[0]), False, 0
+    items: list[Element | Block] = [block]
 
     def add(text: str) -> None:
         if text:
             text = html_entities.unescape(text) if "&" in text else text
-            blocks[-1].parts.append(text)
+            block.parts.append(text)
             if linked:
-                blocks[-1].link_words += len(text.split())
+                block.link_words += len(text.split())
 
     for found in _TAG.finditer(page):
         add(page[at:found.start()])
@@ -180,7 +183,7 @@ def parse(page: str) -> tuple[Counter, list[Block]]:
         if tag in INLINE:
             linked = not ends if tag == "a" else linked
             if tag == "br":
-                blocks[-1].parts.append(" ")
+                block.parts.append(" ")
             continue
         if ends:
             if any(element.tag == tag for element in open_):
@@ -191,18 +194,21 @@ def parse(page: str) -> tuple[Counter, list[Block]]:
                 open_.pop()
             open_.append(_opened(open_[-1], tag, found["attributes"]))
             elements.append(open_[-1])
-            tags[open_[-1].path] += 1
-        blocks.append(Block(open_[-1]))
+            items.append(open_[-1])
+        block = Block(open_[-1])
+        items.append(block)
         linked = False
     add(page[at:])
-    filled = []
-    for block in blocks:
-        if words := "".join(block.parts).split():
-            block.text, block.words = " ".join(words), len(words)
-            block.element.words += max(0, block.words - block.link_words)
-            filled.append(block)
+    filled: list[Element | Block] = []
+    for item in items:
+        if isinstance(item, Element):
+            filled.append(item)
+        elif words := "".join(item.parts).split():
+            item.text, item.words = " ".join(words), len(words)
+            item.element.words += max(0, item.words - item.link_words)
+            filled.append(item)
     _settle(elements)
-    return tags, filled
+    return filled
 
 
 def _number(*parts: str) -> int:
@@ -211,12 +217,87 @@ def _number(*parts: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def slot_token(block: Block) -> int:
-    return _number("slot", block.path)
+#: Tokens before and after all others of a page.
+START, END = _number("start"), _number("end")
 
 
-def text_token(block: Block) -> int:
-    return _number("text", block.path, block.text)
+def token(item: Element | Block) -> int:
+    if isinstance(item, Element):
+        return _number("tag", item.path)
+    return _number("text", item.path, item.text)
+
+
+def page_tokens(page: str) -> tuple[list[int], dict[int, Block]]:
+    """A page's tokens in order, and its blocks by their places there.
+
+    Blocks that their tags or names leave out have no token.
+    """
+    items = [item for item in parse(page) if isinstance(item, Element) or not item.aside]
+    return ([START, *map(token, items), END],
+            {place: item for place, item in enumerate(items, 1) if isinstance(item, Block)})
+
+
+@dataclass(slots=True)
+class Nesting:
+    """How the classes of a host lie in one page."""
+
+    #: For each token of a class its place in the class's order, and the slot around the class; none if there are several.
+    members: dict[int, tuple[int | None, int | None]]
+    #: The slot around each token.
+    slots: list[int]
+
+
+def nest(tokens: list[int], classes: dict[int, int]) -> Nesting:
+    """Nest the classes in a page; ``classes`` has the class of each token that has one.
+
+    The tokens of a class may come several times, always in the same order.
+    Each time lies between two tokens of the class around it. Of two that
+    overlap otherwise, the one that starts later is not nested.
+    """
+    places: dict[int, list[int]] = {}
+    for place, value in enumerate(tokens):
+        if value in classes:
+            places.setdefault(classes[value], []).append(place)
+    orders: dict[int, list[int]] = {}
+    starts: dict[int, tuple[int, list[int]]] = {}
+    for number, taken in places.items():
+        found = [tokens[place] for place in taken]
+        size = len(set(found))
+        if found == found[:size] * (len(found) // size):
+            orders[number] = found[:size]
+            starts |= {taken[n]: (number, taken[n:n + size]) for n in range(0, len(taken), size)}
+    around: dict[int, set[int | None]] = {number: set() for number in orders}
+    slots, open_ = [], [(0, [-1, len(tokens)])]
+    for place in range(len(tokens)):
+        while open_[-1][1][-1] < place:
+            open_.pop()
+        outer, taken = open_[-1]
+        gap = bisect(taken, place)
+        slots.append(_number("slot", str(outer), str(gap)))
+        if place in starts:
+            number, own = starts[place]
+            nested = own[-1] < taken[gap]
+            around[number].add(slots[-1] if nested else None)
+            if nested:
+                open_.append((number, own))
+    members: dict[int, tuple[int | None, int | None]] = dict.fromkeys(set(tokens) & classes.keys(), (None, None))
+    for number, order in orders.items():
+        slot = around[number].pop() if len(around[number]) == 1 else None
+        members |= {value: (rank, slot) for rank, value in enumerate(order)}
+    return Nesting(members, slots)
+
+
+@dataclass(slots=True)
+class Template:
+    """The classes of a host's tokens, and which fixed texts and slots are no content."""
+
+    classes: dict[int, int]
+    left_out: frozenset[int]
+
+
+def slot_of(block: Block, slot: int) -> int:
+    """A number for the place of ``block`` within a slot of the template."""
+    return _number("place", str(slot), block.path)
 
 
 def _without_frame(blocks: list[Block]) -> list[Block]:
@@ -226,17 +307,26 @@ def _without_frame(blocks: list[Block]) -> list[Block]:
     return articles if articles and held >= ARTICLE_SHARE * all_words else blocks
 
 
-def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The text of ``page``, one line per block, without the tokens of its host's template."""
-    blocks = [block for block in parse(page)[1] if not block.aside]
+def shown(page: str) -> list[Block]:
+    """The blocks that no tag or name leaves out."""
+    return [item for item in parse(page) if isinstance(item, Block) and not item.aside]
+
+
+def main_text(page: str, template: Template | None = None) -> str:
+    """The text of ``page``, one line per block, without the fixed parts and menus of its host's template."""
     if template:
-        blocks = [b for b in blocks if text_token(b) not in template and (b.main or slot_token(b) not in template)]
+        tokens, blocks_at = page_tokens(page)
+        slots = nest(tokens, template.classes).slots
+        blocks = [block for place, block in blocks_at.items() if tokens[place] not in template.left_out and (
+            block.main or slot_of(block, slots[place]) not in template.left_out)]
+    else:
+        blocks = shown(page)
     return "\n".join(block.text for block in _without_frame(blocks))
 
 
 def article_number(page: str) -> int:
     """A number for the text of ``page`` without its menus."""
-    blocks = _without_frame([block for block in parse(page)[1] if not block.aside])
+    blocks = _without_frame(shown(page))
     return _number("article", *(block.text for block in blocks if block.link_words <= LINK_SHARE * block.words))
 
 
@@ -262,69 +352,102 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
         looked_up.where("kept").drop("kept").dropDuplicates(["page"]))
 
 
-def page_tokens(pages: DataFrame) -> DataFrame:
-    """``host, page, token, kind, uses, words, links`` of each page in ``pages`` (``host, page, html``).
+def token_uses(pages: DataFrame) -> DataFrame:
+    """``host, page, token, kind, uses`` of each page in ``pages`` (``host, page, html``).
 
-    Kinds are ``page`` (once on each page), ``tag``, ``slot`` and ``text``.
+    Kinds are ``page`` (once on each page), ``tag`` and ``text``.
     """
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-    names = ["host", "page", "token", "kind", "uses", "words", "links"]
-
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[] for _ in names]
+            rows = []
             for host, page, html in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                tags, blocks = parse(html or "")
-                rows = {(0, "page"): [1, 0, 0]}
-                rows |= {(_number("tag", path), "tag"): [uses, 0, 0] for path, uses in tags.items()}
-                for block in blocks:
-                    if block.aside:
-                        continue  # left out by its name already
-                    for key in ((text_token(block), "text"), (slot_token(block), "slot")):
-                        row = rows.setdefault(key, [0, 0, 0])
-                        row[0] += 1
-                        row[1] += block.words
-                        row[2] += block.link_words
-                for (token, kind), row in rows.items():
-                    for column, value in zip(columns, (host, page, token, kind, *row)):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                found, blocks = page_tokens(html or "")
+                texts = {found[place] for place in blocks}
+                for value, uses in Counter(found).items():
+                    kind = "page" if value == START else "text" if value in texts else "tag"
+                    rows.append((host, page, value, kind, uses))
+            yield _batch(rows, host=pa.int64(), page=pa.int64(), token=pa.int64(), kind=pa.string(), uses=pa.int64())
 
     return pages.select("host", "page", "html").mapInArrow(
-        tokens, "host long, page long, token long, kind string, uses long, words long, links long")
+        tokens, "host long, page long, token long, kind string, uses long")
+
+
+def _batch(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
+
+def nestings(pages: DataFrame) -> DataFrame:
+    """How fixed texts and slots lie in each of ``pages`` (``html, host, tokens, classes``).
+
+    A text of a class has its ``rank`` there and the slot ``around`` the class,
+    null where it has none; a slot has its ``words`` and those in ``links``.
+    """
+    def nested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for html, host, tokens, classes in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                page, blocks = page_tokens(html or "")
+                found = nest(page, dict(zip(tokens, classes)))
+                texts = {page[place] for place in blocks}
+                rows += [(host, value, True, *lies, None, None) for value, lies in found.members.items() if value in texts]
+                slots: dict[int, list[int]] = {}
+                for place, block in blocks.items():
+                    row = slots.setdefault(slot_of(block, found.slots[place]), [0, 0])
+                    row[0] += block.words
+                    row[1] += block.link_words
+                rows += [(host, slot, False, None, None, *counts) for slot, counts in slots.items()]
+            yield _batch(rows, host=pa.int64(), token=pa.int64(), is_text=pa.bool_(), rank=pa.int64(),
+                         around=pa.int64(), words=pa.int64(), links=pa.int64())
+
+    return pages.select("html", "host", "tokens", "classes").mapInArrow(
+        nested, "host long, token long, is_text boolean, rank long, around long, words long, links long")
 
 
 def deduce_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """``host, template``: the tokens of each host that are no content.
+    """``host, tokens, classes, left_out``: the template of each host, and what in it is no content.
 
-    A host's list is bounded by twice the tokens of a page, since each of
-    them stands on over half of the pages.
+    A host's lists are bounded by a few times the tokens of a page, since
+    each of them stands on over half of the pages.
     """
     spark = pages.sparkSession
     path = new_output_dir(spark, "templates")
-    page_tokens(distinct_pages(pages)).groupBy("host", "token", "kind").agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "uses")).alias("vector"),
-        F.sum("words").alias("words"), F.sum("links").alias("links"),
-    ).where(F.col("pages") >= least_pages).write.parquet(os.path.join(path, "tokens"))
-    tokens = spark.read.parquet(os.path.join(path, "tokens"))
-    sites = tokens.where("kind = 'page'").select("host", F.col("pages").alias("all_pages"))
-    wide = tokens.join(sites, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
-    classes = wide.where("kind in ('page', 'tag')").select("host", "vector").distinct()
-    fixed = wide.where("kind = 'text'").join(classes, ["host", "vector"], "left_semi").select("host", "token")
-    menus = wide.where((F.col("kind") == "slot") & (F.col("links") > LINK_SHARE * F.col("words"))).select(
-        "host", "token")
-    fixed.union(menus).groupBy("host").agg(F.collect_set("token").alias("template")).write.parquet(
-        os.path.join(path, "hosts"))
-    return spark.read.parquet(os.path.join(path, "hosts"))
 
+    def stored(found: DataFrame, name: str) -> DataFrame:
+        found.write.parquet(os.path.join(path, name))
+        return spark.read.parquet(os.path.join(path, name))
 
-def _extracted(html: Column, template: Column) -> Column:
+    distinct = distinct_pages(pages)
+    tokens = stored(token_uses(distinct).groupBy("host", "token", "kind").agg(
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "uses")).alias("class"),
+    ).where(F.col("pages") >= least_pages), "tokens")
+    sites = tokens.where("kind = 'page'").select("host", F.col("pages").alias("all_pages"))
+    wide = tokens.join(sites, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
+    with_tags = wide.where("kind != 'text'").select("host", "class").distinct()
+    members = wide.join(with_tags, ["host", "class"], "left_semi")
+    hosts = stored(members.groupBy("host").agg(F.collect_list(F.struct("token", "class")).alias("members")).select(
+        "host", F.col("members.token").alias("tokens"), F.col("members.class").alias("classes")), "classes")
+
+    lying = stored(nestings(distinct.join(hosts, "host")).groupBy("host", "token", "is_text").agg(
+        F.count(F.lit(1)).alias("pages"), F.count("rank").alias("ranked"), F.count("around").alias("nested"),
+        (F.min("rank") == F.max("rank")).alias("one_rank"), (F.min("around") == F.max("around")).alias("one_slot"),
+        F.sum("words").alias("words"), F.sum("links").alias("links")), "nesting")
+    fixed = lying.where("is_text and ranked = pages and nested = pages and one_rank and one_slot").select("host", "token")
+    menus = lying.where("not is_text").where(F.col("links") > LINK_SHARE * F.col("words")).join(sites, "host").where(
+        F.col("pages") >= F.greatest(F.lit(least_pages), LEAST_SHARE * F.col("all_pages"))).select("host", "token")
+    left_out = fixed.union(menus).groupBy("host").agg(F.collect_set("token").alias("left_out"))
+    return stored(hosts.join(left_out, "host"), "hosts")
+
+
+def _extracted(html: Column, *template: Column) -> Column:
     @F.arrow_udf("string")
-    def extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
-        return pa.array([main_text(page or "", frozenset(template or ()))
-                         for page, template in zip(pages.to_pylist(), templates.to_pylist())], pa.string())
+    def extract(pages: pa.Array, tokens: pa.Array, classes: pa.Array, left_out: pa.Array) -> pa.Array:
+        return pa.array([
+            main_text(page or "", Template(dict(zip(known, numbers)), frozenset(left)) if left else None)
+            for page, known, numbers, left in zip(*(c.to_pylist() for c in (pages, tokens, classes, left_out)))],
+            pa.string())
 
-    return extract(html, template)
+    return extract(html, *template)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -343,6 +466,6 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     sites = rows.where("host is not null").select("host", F.xxhash64("id", "url", "html").alias("page"), "html")
     templates = deduce_templates(sites, least_pages)
     texts = rows.join(templates, "host", "left").select(
-        "id", "url", _extracted(F.col("html"), F.col("template")).alias("text"))
+        "id", "url", _extracted(*map(F.col, ["html", "tokens", "classes", "left_out"])).alias("text"))
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                         F.length("text").cast("long").alias("n_chars"))

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import random
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from ledgerline.llm.html_text import extract_text, main_text
+from ledgerline.llm.html_text import deduce_templates, extract_text, main_text, nest, page_tokens
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{margin:0}</style><script>var t="</p>";</script></head>
 <body class="with-sidebar"><header><p>Site</p></header><nav><ul><li><a href="/a">A</a></li></ul></nav><!-- x > y -->
@@ -82,3 +86,69 @@ def test_copies_of_an_article_are_no_template(spark):
             assert row.text.startswith(f"Text of page {row.page_id}\n")
         else:
             assert row.text == "Long read\nFirst part.\nSecond part."
+
+
+def nested_by_definition(tokens: list[int], classes: dict[int, int]) -> tuple[dict, list]:
+    """Members and slots of a page by comparing each run of a class with all others."""
+    runs, ranks = [], {}
+    for number in set(classes.values()):
+        places = [p for p, value in enumerate(tokens) if classes.get(value) == number]
+        size = len({tokens[p] for p in places})
+        if places and len(places) % size == 0 and all(
+                tokens[p] == tokens[places[n % size]] for n, p in enumerate(places)):
+            ranks |= {tokens[p]: rank for rank, p in enumerate(places[:size])}
+            runs += [(places[n:n + size], number) for n in range(0, len(places), size)]
+    nested: list = []
+    slots: dict = {}
+
+    def slot(place: int) -> tuple:
+        holding = [(run[0], number, sum(p <= place for p in run)) for run, number in nested if run[0] < place <= run[-1]]
+        return max(holding)[1:] if holding else (None, 0)
+
+    for run, number in sorted(runs):
+        apart = all(not any(run[0] < p < run[-1] for p in other) for other, _ in nested)
+        slots.setdefault(number, set()).add(slot(run[0]) if apart else "crossing")
+        nested += [(run, number)] if apart else []
+    members = {}
+    for value in set(tokens) & classes.keys():
+        around = slots.get(classes[value], set()) if value in ranks else set()
+        members[value] = ranks.get(value), next(iter(around)) if len(around) == 1 and "crossing" not in around else None
+    return members, [slot(place) for place in range(len(tokens))]
+
+
+@given(st.lists(st.integers(0, 8), max_size=14), st.dictionaries(st.integers(0, 8), st.integers(1, 3)))
+def test_classes_nest_as_defined(tokens, classes):
+    found = nest(tokens, classes)
+    members, slots = nested_by_definition(tokens, classes)
+    same = dict(zip(found.slots, slots))
+    assert [same[slot] for slot in found.slots] == slots and len(same) == len(set(slots))
+    assert {value: (rank, same.get(around)) for value, (rank, around) in found.members.items()} == members
+
+
+def test_templates_are_those_of_all_pages_compared(spark):
+    draw, pages = random.Random(2), []
+    for n in range(24):
+        offers = "".join(f"<li>Only today<p>{draw.random()}</p></li>" for _ in range(draw.randrange(1, 5)))
+        swapped = draw.sample(["<h3>Early</h3>", "<h3>Late</h3>"], 2)
+        pages.append(f"<body><div>Welcome</div><ul>{offers}</ul>{swapped[0]}<p>Text {n}</p>{swapped[1]}<div>Bye</div>"
+                     + "<p>Rare</p>" * (n < 5) + "</body>")
+    rows = [(1, n, page) for n, page in enumerate(pages)]
+    (found,) = deduce_templates(spark.createDataFrame(rows, "host long, page long, html string")).collect()
+
+    tokens = [page_tokens(page) for page in pages]
+    vectors = {value: tuple(page.count(value) for page, _ in tokens) for page, _ in tokens for value in page}
+    texts = {page[place]: block.text for page, blocks in tokens for place, block in blocks.items()}
+    wide = {value: vector for value, vector in vectors.items() if sum(map(bool, vector)) >= 12}
+    framed = {vector for value, vector in wide.items() if value not in texts}
+    classes = {value: vector for value, vector in wide.items() if vector in framed}
+    groups = {}
+    for value, number in zip(found.tokens, found.classes):
+        groups.setdefault(number, set()).add(value)
+    assert sorted(map(sorted, groups.values())) == sorted(
+        sorted(value for value in classes if classes[value] == vector) for vector in set(classes.values()))
+    lying = [nested_by_definition(page, classes)[0] for page, _ in tokens]
+    fixed = {value for value in classes.keys() & texts.keys()
+             if len(places := {page[value] for page in lying if value in page}) == 1 and None not in places.pop()}
+    assert set(found.left_out) == fixed
+    # Headings that change places are content.
+    assert {texts[value] for value in fixed} == {"Welcome", "Only today", "Bye"}
