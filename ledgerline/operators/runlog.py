@@ -166,8 +166,13 @@ def run_log_export(run_events: DataFrame) -> DataFrame:
 
 
 def write_run_log(run_events: DataFrame, out_dir: str) -> None:
-    """Write the de-duplicated log as JSON partitioned by run."""
-    distinct_events(run_events).write.mode("overwrite").partitionBy("run_id").json(out_dir)
+    """Write the de-duplicated log as JSON partitioned by run.
+
+    The events of a run are brought together first. Otherwise every task
+    would write a file for nearly every run. A very large run is still
+    split over several tasks.
+    """
+    distinct_events(run_events).hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").json(out_dir)
 
 
 def finding_counts(findings_df: DataFrame) -> DataFrame:
