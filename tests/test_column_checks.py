@@ -33,6 +33,20 @@ def test_cross_field_leaves_unreadable_charges_out(spark):
     assert found.language_share == pytest.approx(2 / 3)
 
 
+def test_cells_are_looked_up_once_per_line(spark):
+    mapped = spark.createDataFrame([("inbox/2024/acme.csv", "csv", {"minutes": "Min", "rate": "Rate"})], MAPPINGS)
+    checks = [profiles.cross_field(rows(spark, {"Min": "10"}), mapped), mapping.data_confidence(rows(spark, {"Min": "10"}), mapped)]
+    for found in checks:
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("[minutes]") <= 3
+
+
+def test_known_names_inside_a_language_text(spark):
+    texts = ["Spanish", " lao ", "Laos", "Spanish (Mexico)", "Sign Languages", "12.50", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        profiles.language_value_score(F.col("text"))).collect()
+    assert [score for score, in found] == [1.0, 1.0, 0.0, 0.8, 0.8, 0.0, 0.0, 0.0]
+
+
 def test_wordings_without_words_get_the_likeliest_class(spark):
     known = spark.createDataFrame([("phone call", "OPI"), ("phone line", "OPI"), ("video", "VRI"), ("??", "UNKNOWN"),
                                    ("電話", "UNKNOWN")], "service_text string, modality string")
