@@ -101,3 +101,11 @@ def test_mapped_columns_must_hold_what_their_field_says(spark):
         "date": "dates do not parse", "minutes": "inferred type differs", "charge": None,
         "language": "languages not recognised", "rate": None}
     assert profiles.pruned_mappings(mapped, pruned).head().mapping == {"charge": "Sum", "rate": "Empty"}
+
+
+def test_sheet_cells_are_parsed_once_per_line(spark):
+    mapped = spark.createDataFrame([(*SHEET, {"date": "Day", "language": "Tongue"})], MAPPINGS)
+    found = mapping.standardize_sheets(rows(spark, {"Day": "2024-02-29", "Tongue": "Thai"}, {"Day": "2023-02-29", "Tongue": "Thai"}), mapped)
+    # Once to leave out sheets without a date column, then to look the cell up.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("[date]") <= 4
+    assert [(str(r.date), r.modality, r.minutes, r.rate_per_minute) for r in found.collect()] == [("2024-02-29", "UNKNOWN", 0.0, 0.0)]
