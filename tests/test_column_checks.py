@@ -109,3 +109,14 @@ def test_sheet_cells_are_parsed_once_per_line(spark):
     # Once to leave out sheets without a date column, then to look the cell up.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("[date]") <= 4
     assert [(str(r.date), r.modality, r.minutes, r.rate_per_minute) for r in found.collect()] == [("2024-02-29", "UNKNOWN", 0.0, 0.0)]
+
+
+def test_shares_are_taken_of_mapped_columns_only(spark):
+    # Made-up cells; a learned hint gave one column to two fields.
+    data = rows(spark, {"Day": "2024-01-02", "Sum": "$1,000", "Note": "x", "Tongue": "Thai"},
+                {"Day": "soon", "Sum": "5", "Note": "y", "Tongue": None})
+    mapped = spark.createDataFrame([(*SHEET, {
+        "date": "Day", "charge": "Sum", "rate": "Sum", "minutes": "Day", "language": "Tongue"})], MAPPINGS)
+    found = {r.column: (r.date_share, r.numeric_share, r.language_share)
+             for r in profiles.column_ratios(data, mapped).collect()}
+    assert found == {"Day": (0.5, 0.0, None), "Sum": (None, 1.0, None), "Tongue": (None, None, 1.0)}
