@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
-from ledgerline.operators import profiles
-from ledgerline.plans import line_run, log_run
+import pytest
+
+from ledgerline.operators import intake, profiles
+from ledgerline.plans import file_run, line_run, log_run
 from tests.support import table_dir
 
 
@@ -53,3 +55,14 @@ def test_first_values_are_picked_before_the_shuffle(spark):
     rows = spark.createDataFrame([("f", "s", 1, {"a": "b"})], "file_path string, sheet string, line_no int, raw map<string,string>")
     plan = physical(profiles.column_profiles(rows))
     assert re.search(r"WindowGroupLimit.*Partial", plan) and "Join" not in plan
+
+
+@pytest.mark.parametrize("task_rows", [40, 500])  # below and above the longest sheet
+def test_tasks_that_sort_cells_grow_in_number_not_in_size(spark, monkeypatch, task_rows):
+    expected = sorted(map(tuple, file_run.profile_date(spark, table_dir("sf0.001")).collect()))
+    monkeypatch.setattr(intake, "TASK_ROWS", task_rows)
+    selected = file_run.sheet_select(spark, table_dir("sf0.001")).toPandas()["data_lines"]
+    assert (selected.max() > task_rows) == (task_rows == 40)
+    found = file_run.profile_date(spark, table_dir("sf0.001"))
+    assert f", {-(-selected.sum() // task_rows)}), REPARTITION_BY_NUM" in physical(found)
+    assert sorted(map(tuple, found.collect())) == expected
