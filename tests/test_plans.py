@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerline.operators import intake, profiles
+from ledgerline.operators import intake, mapping, profiles
 from ledgerline.plans import file_run, line_run, log_run
 from tests.support import table_dir
 
@@ -57,6 +57,19 @@ def test_first_values_are_picked_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit.*Partial", plan) and "Join" not in plan
 
 
+def test_the_gate_sorts_the_first_rows_once(spark, monkeypatch):
+    picked = []
+
+    def first_lines(lines, n, *keys):
+        picked.append(n)
+        return intake.first_lines(lines, n, *keys)
+
+    monkeypatch.setattr(mapping, "first_lines", first_lines)
+    monkeypatch.setattr(profiles, "first_lines", first_lines)
+    gate = file_run.mapping_gate(spark, table_dir("sf0.001"))
+    assert gate.count() and picked.count(50) == 1
+
+
 @pytest.mark.parametrize("task_rows", [40, 500])  # below and above the longest sheet
 def test_tasks_that_sort_cells_grow_in_number_not_in_size(spark, monkeypatch, task_rows):
     expected = sorted(map(tuple, file_run.profile_date(spark, table_dir("sf0.001")).collect()))
